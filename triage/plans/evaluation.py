@@ -108,3 +108,10 @@ def stream_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum((F.col("predicted_priority") == F.col("priority")).cast("long")).alias("agreed"))
     return agg.select("priority", "rows", "agreed",
                       F.try_divide(F.col("agreed").cast("double"), F.col("rows").cast("double")).alias("agreement"))
+
+
+def batch_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert job's result computed in batch: landed rows predicted CRITICAL, as alerts."""
+    scored = score_message_table(spark, data_dir)
+    return (scored.where(F.col("predicted_priority") == F.lit("CRITICAL"))
+                  .select("message_id", "timestamp", "unit_id", "predicted_priority", "message_text"))

@@ -197,3 +197,5 @@ SELECT unit_id, count(*) AS messages, count(*) FILTER (WHERE ar) AS second_langu
        count(*) FILTER (WHERE ar) / count(*) AS share
 FROM named GROUP BY unit_id
 """
+
+EXPORT_TRAINING_CSV_SQL = "SELECT * FROM training_messages"

@@ -15,6 +15,10 @@ from pyspark.sql.types import StructType
 # Send times in exports: ISO-8601 in UTC with a literal Z (sessions run in UTC).
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
+# Read-side null marker that text never holds (NUL), so that the parser's own
+# null for an unquoted empty field is the only null.
+_NEVER_NULL_TEXT = "\u0000"
+
 _CSV_COMMON = {
     "header": "true",
     "quote": '"',
@@ -45,6 +49,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     """
     reader = (spark.read.options(**_CSV_COMMON)
               .option("multiLine", "true" if multi_line else "false")
+              # Only unquoted empty fields are null; a quoted "" stays an empty string.
+              .option("nullValue", _NEVER_NULL_TEXT)
               .option("mode", "FAILFAST"))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)

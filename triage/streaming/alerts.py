@@ -1,13 +1,15 @@
 """The live alert job: score landing message files and write critical alerts.
 
-Each micro-batch is scored with a frozen model (IDF weights and label order
-are never refitted on stream data) and routed, in one write, into
-partitions of the output folder:
+The frozen model (IDF weights and label order are never refitted on stream
+data) is applied to the streaming plan once, at start. Each micro-batch is
+then routed, in one write, into partitions of the output folder:
 
 * ``outcome=alert``  - rows predicted at the alert level, with the batch id;
-* ``outcome=reject`` - rows that cannot be scored because they carry no text;
-* ``outcome=intake`` - one row per consumed file with its row count;
-* ``outcome=scored`` - every scored row, when asked for (audits, equivalence).
+* ``outcome=reject`` - rows that cannot be scored (no text, or unreadable lines);
+* ``outcome=scored`` - the other rows, with key, file, arrival and prediction.
+
+Every consumed row lands in exactly one partition, so the three together are
+the intake log: which batch consumed which file, and what it decided.
 
 Each batch writes ``outcome=*/batch_id=<id>`` with dynamic partition
 overwrite. ``foreachBatch`` runs a batch again after a failure with the same
@@ -28,7 +30,6 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -43,7 +44,6 @@ log = logging.getLogger(__name__)
 
 OUTCOME_ALERT = "alert"
 OUTCOME_REJECT = "reject"
-OUTCOME_INTAKE = "intake"
 OUTCOME_SCORED = "scored"
 REASON_MISSING_TEXT = "missing_text"
 
@@ -57,7 +57,6 @@ ROUTED_SCHEMA = T.StructType([
     T.StructField("message_text", T.StringType()),
     T.StructField("reason", T.StringType()),
     T.StructField("line", T.StringType()),
-    T.StructField("rows", T.LongType()),
     T.StructField("outcome", T.StringType()),
     T.StructField("batch_id", T.LongType()),
 ])
@@ -108,102 +107,102 @@ def read_landed_stream(spark: SparkSession, intake_dir: str, max_files: int | No
             .withColumn("arrival_ts", F.col("_metadata.file_modification_time")))
 
 
-def shaped(df: DataFrame, outcome: str, batch_id: int, **cols: Column) -> DataFrame:
-    """Rows of one outcome in the routed layout; missing columns are null."""
-    exprs = [cols.get(f.name, F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-             for f in ROUTED_SCHEMA.fields if f.name not in ("outcome", "batch_id")]
-    return df.select(*exprs, F.lit(outcome).alias("outcome"), F.lit(batch_id).cast("long").alias("batch_id"))
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    routed = parts[0]
-    for p in parts[1:]:
-        routed = routed.unionByName(p)
-    return routed
-
-
-def route_batch(model: PipelineModel, batch: DataFrame, batch_id: int, level: str = "CRITICAL",
-                keep_scored: bool = False) -> DataFrame:
-    """Alerts, rejects, per-file intake counts (and optionally all scores) of one batch of messages."""
-    with_text = batch.where(F.col("message_text").isNotNull())
-    scored = clf.score(model, with_text.select("message_id", "file_name", "arrival_ts", "timestamp", "unit_id",
-                                               "message_text"))
-    parts = [
-        shaped(scored.where(F.col("predicted_priority") == F.lit(level)), OUTCOME_ALERT, batch_id),
-        shaped(batch.where(F.col("message_text").isNull()), OUTCOME_REJECT, batch_id,
-               reason=F.lit(REASON_MISSING_TEXT)),
-        shaped(batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")), OUTCOME_INTAKE, batch_id),
-    ]
-    if keep_scored:
-        parts.append(shaped(scored, OUTCOME_SCORED, batch_id))
-    return _union(parts)
-
-
-def route_lines_batch(model: PipelineModel, batch: DataFrame, batch_id: int, level: str = "CRITICAL",
-                      keep_scored: bool = False) -> DataFrame:
-    """Alerts, rejects and per-file intake counts of one batch of raw JSON lines."""
-    routed = intake.routed_lines(model, batch, level)
-    parts = [
-        shaped(routed.where(F.col("outcome") == F.lit(intake.OUTCOME_ALERT)), OUTCOME_ALERT, batch_id),
-        shaped(routed.where(F.col("outcome") == F.lit(intake.OUTCOME_REJECT)), OUTCOME_REJECT, batch_id),
-        shaped(batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")), OUTCOME_INTAKE, batch_id),
-    ]
-    if keep_scored:
-        parts.append(shaped(routed.where(F.col("outcome") != F.lit(intake.OUTCOME_REJECT)), OUTCOME_SCORED, batch_id))
-    return _union(parts)
+def scored_messages(model: PipelineModel, stream: DataFrame, level: str = "CRITICAL") -> DataFrame:
+    """Apply the frozen model to a message stream and mark each row's outcome.
+
+    The model is applied to the streaming plan once, when the query starts;
+    micro-batches only execute it. Rows without text are rejects (they get
+    no prediction); rows predicted at ``level`` are alerts.
+    """
+    scored = clf.score(model, stream)
+    outcome = (F.when(F.col("message_text").isNull(), F.lit(OUTCOME_REJECT))
+               .when(F.col("predicted_priority") == F.lit(level), F.lit(OUTCOME_ALERT))
+               .otherwise(F.lit(OUTCOME_SCORED)))
+    return (scored.withColumn("reason", F.when(F.col("message_text").isNull(), F.lit(REASON_MISSING_TEXT)))
+                  .withColumn("outcome", outcome))
+
+
+def scored_lines(model: PipelineModel, lines: DataFrame, level: str = "CRITICAL") -> DataFrame:
+    """Parse, score and mark raw JSON lines (see ``triage.operators.intake``)."""
+    return intake.routed_lines(model, lines, level)
+
+
+def route_batch(batch: DataFrame, batch_id: int, keep_scored: bool = False) -> DataFrame:
+    """One output row per consumed row, in one projection (one scan of the batch).
+
+    Alert and reject rows keep every field. Other scored rows keep only their
+    key, file, arrival and prediction (their text too when ``keep_scored``);
+    together all rows are the intake log of which batch consumed which file.
+    """
+    full = F.col("outcome").isin(OUTCOME_ALERT, OUTCOME_REJECT) | F.lit(keep_scored)
+    detail = {"timestamp", "unit_id", "message_text", "line"}
+    exprs = []
+    for f in ROUTED_SCHEMA.fields:
+        if f.name == "batch_id":
+            exprs.append(F.lit(batch_id).cast("long").alias("batch_id"))
+            continue
+        value = F.col(f.name) if f.name in batch.columns else F.lit(None)
+        if f.name in detail:
+            value = F.when(full, value)
+        exprs.append(value.cast(f.dataType).alias(f.name))
+    return batch.select(*exprs)
 
 
 class AlertBatchWriter:
     """The ``foreachBatch`` function of the alert job.
 
-    ``check_batch(batch, batch_id)`` runs first and may raise to fail the
-    batch (for example a validation of the batch); ``after_batch(batch_id)``
-    runs after the batch's output is written.
+    ``prepare_batch(batch, batch_id)`` may return a transformed batch, for
+    example one carrying a validation that raises inside the write job;
+    ``after_batch(batch_id)`` runs after the batch's output is written.
     """
 
-    def __init__(self, model: PipelineModel, outputs: AlertOutputs, level: str = "CRITICAL",
-                 on_error: str = "raise", keep_scored: bool = False,
-                 check_batch: Callable[[DataFrame, int], None] | None = None,
-                 after_batch: Callable[[int], None] | None = None,
-                 route: Callable[..., DataFrame] = route_batch):
+    def __init__(self, outputs: AlertOutputs, on_error: str = "raise", keep_scored: bool = False,
+                 prepare_batch: Callable[[DataFrame, int], DataFrame] | None = None,
+                 after_batch: Callable[[int], None] | None = None):
         if on_error not in ("raise", "skip"):
             raise ValueError("on_error must be 'raise' or 'skip'")
-        self.model = model
         self.outputs = outputs
-        self.level = level
         self.on_error = on_error
         self.keep_scored = keep_scored
-        self.check_batch = check_batch
+        self.prepare_batch = prepare_batch
         self.after_batch = after_batch
-        self.route = route
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch_df
+        if self.prepare_batch is not None:
+            batch = self.prepare_batch(batch, batch_id)
         try:
-            if self.check_batch is not None:
-                self.check_batch(batch, batch_id)
-            routed = self.route(self.model, batch, batch_id, self.level, self.keep_scored)
-            (routed.write.mode("overwrite")
-                   .option("partitionOverwriteMode", "dynamic")
-                   .partitionBy("outcome", "batch_id")
-                   .parquet(self.outputs.routed))
+            (route_batch(batch, batch_id, self.keep_scored)
+             .write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("outcome", "batch_id")
+             .parquet(self.outputs.routed))
         except Exception as err:
             if self.on_error != "skip":
                 raise
-            message = str(err).strip().splitlines()[0] if str(err).strip() else type(err).__name__
+            text = str(err).strip()
+            message = text.splitlines()[0] if text else type(err).__name__
             log.warning("batch %s skipped: %s", batch_id, message)
-            errors = batch.sparkSession.createDataFrame([(message,)], "error string")
+            errors = batch_df.sparkSession.createDataFrame([(message,)], "error string")
             errors.write.mode("overwrite").parquet(f"{self.outputs.errors}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
         if self.after_batch is not None:
             self.after_batch(batch_id)
 
 
+def _start(scored: DataFrame, outputs: AlertOutputs, writer: AlertBatchWriter, available_now: bool,
+           processing_time: str | None) -> StreamingQuery:
+    query = scored.writeStream.option("checkpointLocation", outputs.checkpoint).foreachBatch(writer)
+    if available_now:
+        query = query.trigger(availableNow=True)
+    elif processing_time:
+        query = query.trigger(processingTime=processing_time)
+    return query.start()
+
+
 def start_alert_stream(spark: SparkSession, model: PipelineModel, intake_dir: str, outputs: AlertOutputs,
                        max_files: int | None = None, on_error: str = "raise", keep_scored: bool = False,
                        available_now: bool = True, level: str = "CRITICAL",
-                       check_batch: Callable[[DataFrame, int], None] | None = None,
+                       prepare_batch: Callable[[DataFrame, int], DataFrame] | None = None,
                        after_batch: Callable[[int], None] | None = None,
                        processing_time: str | None = None) -> StreamingQuery:
     """Start the alert job over ``intake_dir``; resumes from the checkpoint in ``outputs``.
@@ -212,20 +211,13 @@ def start_alert_stream(spark: SparkSession, model: PipelineModel, intake_dir: st
     ``max_files``) and stops; otherwise the query keeps running, triggered
     every ``processing_time`` or back to back.
     """
-    stream = read_landed_stream(spark, intake_dir, max_files)
-    writer = AlertBatchWriter(model, outputs, level, on_error, keep_scored, check_batch, after_batch)
-    query = (stream.writeStream
-             .option("checkpointLocation", outputs.checkpoint)
-             .foreachBatch(writer))
-    if available_now:
-        query = query.trigger(availableNow=True)
-    elif processing_time:
-        query = query.trigger(processingTime=processing_time)
-    return query.start()
+    scored = scored_messages(model, read_landed_stream(spark, intake_dir, max_files), level)
+    writer = AlertBatchWriter(outputs, on_error, keep_scored, prepare_batch, after_batch)
+    return _start(scored, outputs, writer, available_now, processing_time)
 
 
 def read_line_stream(spark: SparkSession, intake_dir: str, max_files: int | None = None) -> DataFrame:
-    """Newly landing files as raw lines, with ``file_name``."""
+    """Newly landing files as raw lines, with ``file_name`` and ``arrival_ts``."""
     reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
@@ -236,16 +228,13 @@ def read_line_stream(spark: SparkSession, intake_dir: str, max_files: int | None
 
 def start_line_alert_stream(spark: SparkSession, model: PipelineModel, intake_dir: str, outputs: AlertOutputs,
                             max_files: int | None = None, on_error: str = "raise", level: str = "CRITICAL",
-                            after_batch: Callable[[int], None] | None = None) -> StreamingQuery:
-    """The tolerant alert job over raw JSON lines: parse, score, alert and quarantine.
-
-    Processes every file present at start, then stops; resumes from the
-    checkpoint in ``outputs``.
-    """
-    stream = read_line_stream(spark, intake_dir, max_files)
-    writer = AlertBatchWriter(model, outputs, level, on_error, after_batch=after_batch, route=route_lines_batch)
-    return (stream.writeStream.option("checkpointLocation", outputs.checkpoint)
-            .foreachBatch(writer).trigger(availableNow=True).start())
+                            keep_scored: bool = False, available_now: bool = True,
+                            after_batch: Callable[[int], None] | None = None,
+                            processing_time: str | None = None) -> StreamingQuery:
+    """The tolerant alert job over raw JSON lines: parse, score, alert and quarantine."""
+    scored = scored_lines(model, read_line_stream(spark, intake_dir, max_files), level)
+    writer = AlertBatchWriter(outputs, on_error, keep_scored, after_batch=after_batch)
+    return _start(scored, outputs, writer, available_now, processing_time)
 
 
 def run_alert_stream(spark: SparkSession, model: PipelineModel, intake_dir: str, outputs: AlertOutputs,
@@ -264,6 +253,11 @@ def read_outcome(spark: SparkSession, outputs: AlertOutputs, outcome: str) -> Da
     return routed.where(F.col("outcome") == F.lit(outcome)).drop("outcome")
 
 
+def read_scored(spark: SparkSession, outputs: AlertOutputs) -> DataFrame:
+    """Every scored row (alerted or not) across all batches."""
+    return read_outcome(spark, outputs, OUTCOME_ALERT).unionByName(read_outcome(spark, outputs, OUTCOME_SCORED))
+
+
 def read_alerts(spark: SparkSession, outputs: AlertOutputs) -> DataFrame:
     return read_outcome(spark, outputs, OUTCOME_ALERT).select(
         "batch_id", "message_id", "timestamp", "unit_id", "predicted_priority", "message_text", "file_name",
@@ -276,7 +270,13 @@ def read_rejects(spark: SparkSession, outputs: AlertOutputs) -> DataFrame:
 
 
 def read_intake(spark: SparkSession, outputs: AlertOutputs) -> DataFrame:
-    return read_outcome(spark, outputs, OUTCOME_INTAKE).select("file_name", "rows", "batch_id")
+    """Consumed files per batch: file_name, rows, batch_id."""
+    try:
+        log_rows = spark.read.schema(ROUTED_SCHEMA).parquet(outputs.routed)
+    except AnalysisException:
+        log_rows = spark.createDataFrame([], ROUTED_SCHEMA)
+    return log_rows.groupBy("file_name", "batch_id").agg(F.count(F.lit(1)).alias("rows")).select(
+        "file_name", "rows", "batch_id")
 
 
 def read_errors(spark: SparkSession, outputs: AlertOutputs) -> DataFrame:

@@ -152,7 +152,8 @@ _PARSED_SEND_TIME = """
 HOURLY_MESSAGE_VOLUME_SQL = f"""
 WITH votes AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY arrival_ts, file_name) AS rn
+    SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY arrival_ts, file_name,
+                                 timestamp NULLS FIRST, priority NULLS FIRST) AS rn
     FROM stream_messages) WHERE rn = 1),
 timed AS (SELECT message_id, priority, {_PARSED_SEND_TIME} AS sent FROM votes)
 SELECT date_trunc('hour', sent) AS hour, count(*) AS messages,

@@ -176,10 +176,17 @@ def assign_time_and_position(df: DataFrame, where: TimeAndPlace = TimeAndPlace()
     return df.withColumn("timestamp", ts).withColumn("gps_lat", lat).withColumn("gps_lng", lng)
 
 
+ROWS_PER_SLICE = 2_000_000
+
+
 def message_ids(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:
-    """Message ids 0..n-1, split into ``partitions`` slices (default: the cluster's parallelism)."""
-    return spark.range(0, n, numPartitions=partitions or spark.sparkContext.defaultParallelism) \
-        .withColumnRenamed("id", "message_id")
+    """Message ids 0..n-1 in ``partitions`` slices.
+
+    By default there are enough slices to keep every core busy and no slice
+    above ``ROWS_PER_SLICE`` rows, so the work spreads as ``n`` grows.
+    """
+    slices = partitions or max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_SLICE))
+    return spark.range(0, n, numPartitions=slices).withColumnRenamed("id", "message_id")
 
 
 def synthesize_messages(spark: SparkSession, n: int, spec: SynthesisSpec, seed: int = 42,

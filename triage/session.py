@@ -6,6 +6,7 @@ import logging
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -68,8 +69,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("//", "/", 1) if path.startswith("file://") else path[len("file:"):]
-    if "://" in path:
+    parsed = urlparse(path)
+    if parsed.scheme == "file":
+        return parsed.path
+    if parsed.scheme:
         return None
     return os.path.abspath(path)

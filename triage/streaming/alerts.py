@@ -90,6 +90,22 @@ def landed_file_name() -> Column:
     return F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
 
 
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_DEFAULT = "10000"
+
+
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """List a micro-batch's files with at most one task per core.
+
+    A batch of many small landed files is listed by a Spark job with one task
+    per file up to the listing parallelism (10,000 by default); scheduling
+    that many tiny tasks costs more than the listing itself. An explicitly
+    configured value is left alone.
+    """
+    if spark.conf.get(_LISTING_PARALLELISM, _LISTING_DEFAULT) == _LISTING_DEFAULT:
+        spark.conf.set(_LISTING_PARALLELISM, str(max(1, spark.sparkContext.defaultParallelism)))
+
+
 def read_landed_stream(spark: SparkSession, intake_dir: str, max_files: int | None = None,
                        schema: T.StructType = LIVE_FIELDS_WITH_ID) -> DataFrame:
     """Newly landing JSON files under a declared schema, with ``file_name``.
@@ -99,6 +115,7 @@ def read_landed_stream(spark: SparkSession, intake_dir: str, max_files: int | No
     files). Consumed files are tracked in the query's checkpoint, so a file
     is consumed once even if it is listed again.
     """
+    limit_listing_tasks(spark)
     reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
@@ -168,7 +185,10 @@ class AlertBatchWriter:
         self.after_batch = after_batch
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        batch = batch_df
+        # A batch of many small files is packed into more tasks than cores;
+        # merging them (a narrow coalesce, no shuffle) keeps every core busy
+        # with fewer tasks and fewer output files. Smaller batches are unchanged.
+        batch = batch_df.coalesce(max(1, batch_df.sparkSession.sparkContext.defaultParallelism))
         if self.prepare_batch is not None:
             batch = self.prepare_batch(batch, batch_id)
         try:
@@ -218,6 +238,7 @@ def start_alert_stream(spark: SparkSession, model: PipelineModel, intake_dir: st
 
 def read_line_stream(spark: SparkSession, intake_dir: str, max_files: int | None = None) -> DataFrame:
     """Newly landing files as raw lines, with ``file_name`` and ``arrival_ts``."""
+    limit_listing_tasks(spark)
     reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))

@@ -119,3 +119,24 @@ def test_accuracy_summary_without_rows(spark):
     empty = spark.createDataFrame([], "label string, predicted_priority string")
     row = ev.accuracy_summary(empty).first()
     assert row["rows"] == 0 and row["accuracy"] is None and row["accuracy_text"] is None
+
+
+def test_document_language_quality(spark):
+    from conftest import data_root
+    row = training.classify_document_language(spark, os.path.join(data_root(), "sf0.01")).first()
+    assert row["accuracy"] >= 0.80 and row["accuracy"] > row["majority_rate"]
+    assert row["train_rows"] > 0 and row["test_rows"] > 0
+
+
+def test_cross_validation_folds(spark, small_dir):
+    rows = training.cross_validated_accuracy(spark, small_dir).collect()
+    total = clf.clean_labelled(models.labelled_table(spark, small_dir)).count()
+    assert [r["fold"] for r in rows] == [0, 1, 2, 3, 4]
+    assert all(r["train_rows"] + r["test_rows"] == total for r in rows)
+    assert sum(r["test_rows"] for r in rows) == total
+
+
+def test_settings_grid_reproduces_the_trained_model(trained, spark, small_dir):
+    report, _ = trained
+    rows = training.tune_forest_settings(spark, small_dir, (4096,), (30,), (8,)).collect()
+    assert len(rows) == 1 and rows[0]["accuracy"] == pytest.approx(report["accuracy"])

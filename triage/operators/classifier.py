@@ -33,8 +33,6 @@ LABEL_INDEX = "_label_index"
 PREDICTION = "prediction"
 PREDICTED = "predicted_priority"
 PROBABILITY = "_probability"
-_INTERNAL = ("_words", "_filtered", "_raw_features", "_features", LABEL_INDEX,
-             "_raw_prediction", PROBABILITY)
 
 
 @dataclass(frozen=True)
@@ -48,6 +46,15 @@ class ForestSettings:
     def tag(self) -> str:
         return f"f{self.num_features}-t{self.num_trees}-d{self.max_depth}-s{self.seed}"
 
+    def aggregation_mb(self) -> int:
+        """Per-task memory for split statistics, shrinking as the feature space widens.
+
+        Every task of a tree-level pass holds the statistics of the nodes in
+        the pass, sized by the per-node feature subset; a lower budget means
+        more, smaller passes. It bounds memory only: the trees are the same.
+        """
+        return max(32, min(256, 256 * 4096 // self.num_features))
+
 
 DEFAULT_SETTINGS = ForestSettings()
 
@@ -100,7 +107,8 @@ def build_pipeline(settings: ForestSettings = DEFAULT_SETTINGS, text_col: str =
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol=LABEL_INDEX, predictionCol=PREDICTION,
         probabilityCol=PROBABILITY, rawPredictionCol="_raw_prediction",
-        numTrees=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed)
+        numTrees=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed,
+        maxMemoryInMB=settings.aggregation_mb())
     return Pipeline(stages=[
         features.tokenizer(text_col, "_words"),
         features.stop_words_remover("_words", "_filtered"),
@@ -112,23 +120,40 @@ def build_pipeline(settings: ForestSettings = DEFAULT_SETTINGS, text_col: str =
     ])
 
 
-def training_partitions(spark: SparkSession, partitions: int | None) -> int:
-    return partitions or max(1, spark.sparkContext.defaultParallelism)
+# The forest bins every feature of every training row densely (4 bytes per
+# feature), so a partition's share of that matrix is bounded by this budget.
+BINNED_BYTES_PER_PARTITION = 32 * 1024 * 1024
+
+
+def training_partitions(spark: SparkSession, rows: int, num_features: int,
+                        partitions: int | None = None) -> int:
+    """Partitions for a fit: every core busy, and each partition's binned rows within budget.
+
+    The count grows with rows x features, so wide feature spaces or large
+    tables split into more, smaller cached blocks that can spill instead of
+    exhausting executor memory.
+    """
+    if partitions:
+        return partitions
+    by_size = -(-rows * num_features * 4 // BINNED_BYTES_PER_PARTITION)
+    return max(1, spark.sparkContext.defaultParallelism, by_size)
 
 
 def fit_classifier(train: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS,
                    partitions: int | None = None, key: str = "message_id") -> PipelineModel:
     """Fit the pipeline on cleaned training rows and append the label decoder.
 
-    The training rows are persisted for the fit: the IDF, the label indexer
-    and every tree level read them again.
+    The training rows are hash-partitioned by key into a count that depends
+    only on the row count, feature space and cluster size (so the same rows
+    give the same model), sorted inside each partition, and persisted for
+    the fit: the IDF, the label indexer and every tree level read them again.
     """
     spark = train.sparkSession
-    n = training_partitions(spark, partitions)
-    rows = (train.select(key, TEXT, LABEL)
-                 .repartition(n, key)
-                 .sortWithinPartitions(key)
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+    subset = train.select(key, TEXT, LABEL)
+    n = training_partitions(spark, subset.count(), settings.num_features, partitions)
+    rows = (subset.repartition(n, key)
+                  .sortWithinPartitions(key)
+                  .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         fitted = build_pipeline(settings).fit(rows)
     finally:
@@ -150,12 +175,6 @@ def fitted_labels(model: PipelineModel) -> list[str]:
     raise ValueError("model has no fitted label indexer")
 
 
-def labels_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """(label, label_index) of the fitted model, a four-row table."""
-    return spark.createDataFrame([(lab, i) for i, lab in enumerate(fitted_labels(model))],
-                                 "label string, label_index int")
-
-
 # ---------------------------------------------------------------- scoring
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -138,3 +138,28 @@ def test_line_stream_routes_alerts_and_rejects(spark, model, scratch):
     assert rejects == sorted([("missing_text", lines[5]), ("unparseable", lines[2]), ("unparseable", lines[4])])
     scored = {r["message_id"] for r in live.read_scored(spark, outputs).collect()}
     assert scored == {1, 2}
+
+
+def test_plain_stream_read_keeps_live_fields(spark, scratch):
+    from triage.plans import live as live_jobs
+    intake = _land(os.path.join(scratch, "landing"))
+    rows = live_jobs.read_json_stream(spark, intake, os.path.join(scratch, "rows"))
+    assert rows.columns == ["timestamp", "unit_id", "message_text", "gps_lat", "gps_lng"]
+    want = sorted(repr(t) for _, _, rs in FILES for _, t in rs)
+    assert sorted(repr(r["message_text"]) for r in rows.collect()) == want
+
+
+def test_alert_job_plan_and_reports(spark, small_dir, scratch):
+    from triage.plans import live as live_jobs
+    intake = _land(os.path.join(scratch, "landing"))
+    out = os.path.join(scratch, "job")
+    alerts = live_jobs.stream_critical_alerts(spark, small_dir, intake, out)
+    assert alerts.columns == live_jobs.ALERT_COLUMNS
+    outputs = live.AlertOutputs(out)
+    full = live.read_alerts(spark, outputs)
+    units = spark.createDataFrame([("Oryx-1", "Oryx", "south", "ar", 1.0, 2.0)],
+                                  "unit_id string, team string, task_group string, second_language string, "
+                                  "base_lat double, base_lng double")
+    per_hour = live_jobs.alerts_per_unit_hour(full, units).collect()
+    assert sum(r["alerts"] for r in per_hour) == alerts.count()
+    assert all(r["unit_id"] == "Oryx-1" for r in per_hour)

@@ -8,13 +8,15 @@ from triage.functions.text import canonical_label, has_second_language, is_known
 from triage.operators.alerts import filter_priority
 from triage.operators.ordering import earliest, with_positions
 from triage.operators.roster import normalize_sender
+from triage.operators.summary import (
+    SECOND_LANGUAGE_FLAG, drop_helper_columns, flag_share, with_second_language_flag,
+)
 from triage.plans import models
 from triage.schemas import LABELLED, PRIORITIES
 from triage.session import use_utc
 from triage.sources.files import read_csv, write_csv
 from triage.sources.tables import read_table
 
-SECOND_LANGUAGE_FLAG = "_is_second_language"
 TIME_ORDER = ["timestamp", "message_id"]
 
 
@@ -33,22 +35,6 @@ def count_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(spark, data_dir).agg(F.count(F.lit(1)).alias("n"))
 
 
-def with_second_language_flag(df: DataFrame, flag: str = SECOND_LANGUAGE_FLAG) -> DataFrame:
-    """Add a helper flag: the text holds a character of the second language's script."""
-    return df.withColumn(flag, has_second_language("message_text"))
-
-
-def drop_helper_columns(df: DataFrame, prefix: str = "_") -> DataFrame:
-    """Remove every column whose name starts with ``prefix``; order and rows are kept."""
-    return df.drop(*[c for c in df.columns if c.startswith(prefix)])
-
-
-def flag_share(df: DataFrame, flag: str) -> DataFrame:
-    """Rows with ``flag`` true, all rows, and their share (null without rows)."""
-    agg = df.agg(F.count_if(F.col(flag)).alias("n"), F.count(F.lit(1)).alias("total"))
-    return agg.select("n", "total", F.try_divide(F.col("n").cast("double"), F.col("total").cast("double")).alias("share"))
-
-
 def second_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-language rows of the labelled table and their share of all rows."""
     return flag_share(with_second_language_flag(_labelled(spark, data_dir)), SECOND_LANGUAGE_FLAG)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from triage.operators import synthesis as syn
 from triage.operators.ordering import earliest
-from triage.plans.labelled import drop_helper_columns, flag_share
+from triage.operators.summary import drop_helper_columns, flag_share
 from triage.plans.models import output_location
 from triage.session import use_utc
 from triage.sources.files import write_csv, write_ndjson

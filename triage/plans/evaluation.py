@@ -8,6 +8,8 @@ from triage.functions.text import canonical_label, has_second_language, is_known
 from triage.operators import classifier as clf
 from triage.operators import evaluation as ev
 from triage.operators.deliveries import first_delivery
+from triage.operators.drift import priority_drift
+from triage.operators.roster import normalize_sender
 from triage.plans import models
 from triage.session import use_utc
 from triage.sources.tables import read_table
@@ -115,3 +117,19 @@ def batch_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_message_table(spark, data_dir)
     return (scored.where(F.col("predicted_priority") == F.lit("CRITICAL"))
                   .select("message_id", "timestamp", "unit_id", "predicted_priority", "message_text"))
+
+
+def sender_priority_drift(spark: SparkSession, data_dir: str, level: str = "CRITICAL") -> DataFrame:
+    """Per roster-normalised sender and UTC arrival day, the share of landed
+    messages predicted ``level`` against the sender's share over its earlier days.
+
+    One vote per message (its earliest delivery), so a repeated delivery does
+    not count twice; messages without text get no prediction and are left out.
+    """
+    use_utc(spark)
+    model = models.priority_model(spark, data_dir)
+    landed = read_table(spark, data_dir, "stream_messages").select(
+        "message_id", "arrival_ts", "file_name", "unit_id", "message_text")
+    votes = first_delivery(landed).where(F.col("message_text").isNotNull())
+    named = normalize_sender(votes, read_table(spark, data_dir, "units"))
+    return priority_drift(clf.score(model, named), level)

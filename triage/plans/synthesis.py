@@ -120,8 +120,10 @@ def synthesized_mix_check(spark: SparkSession, data_dir: str, n: int) -> DataFra
     counts = table.groupBy("priority", "message_type").agg(F.count(F.lit(1)).alias("rows"))
     mix = read_table(spark, data_dir, "class_mix").select(
         "priority", "message_type", (F.col("priority_weight") * F.col("type_weight")).alias("expected"))
-    # The class mix has one row per pair (tens of rows): broadcast it.
-    joined = counts.join(F.broadcast(mix), ["priority", "message_type"], "right")
+    # Both sides hold one row per (priority, type) pair. The mix side is the
+    # preserved side of the outer join, so only the counts can be the build
+    # side; adaptive execution broadcasts them once their size is known.
+    joined = counts.join(mix, ["priority", "message_type"], "right")
     return joined.select("priority", "message_type", "expected",
                          F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
                          (F.coalesce(F.col("rows"), F.lit(0)) / F.lit(float(n))).alias("observed"))

@@ -150,19 +150,27 @@ def route_batch(batch: DataFrame, batch_id: int, keep_scored: bool = False) -> D
     Alert and reject rows keep every field. Other scored rows keep only their
     key, file, arrival and prediction (their text too when ``keep_scored``);
     together all rows are the intake log of which batch consumed which file.
+
+    The projection is one SQL expression list: inside ``foreachBatch`` every
+    Column-building call is a round trip to the JVM, and building the same
+    projection column by column costs hundreds of them per batch.
     """
-    full = F.col("outcome").isin(OUTCOME_ALERT, OUTCOME_REJECT) | F.lit(keep_scored)
+    full = "TRUE" if keep_scored else f"`outcome` IN ('{OUTCOME_ALERT}', '{OUTCOME_REJECT}')"
     detail = {"timestamp", "unit_id", "message_text", "line"}
+    present = set(batch.columns)
     exprs = []
     for f in ROUTED_SCHEMA.fields:
+        kind = f.dataType.simpleString()
         if f.name == "batch_id":
-            exprs.append(F.lit(batch_id).cast("long").alias("batch_id"))
-            continue
-        value = F.col(f.name) if f.name in batch.columns else F.lit(None)
-        if f.name in detail:
-            value = F.when(full, value)
-        exprs.append(value.cast(f.dataType).alias(f.name))
-    return batch.select(*exprs)
+            value = f"{int(batch_id)}"
+        elif f.name not in present:
+            value = "NULL"
+        elif f.name in detail:
+            value = f"CASE WHEN {full} THEN `{f.name}` END"
+        else:
+            value = f"`{f.name}`"
+        exprs.append(f"CAST({value} AS {kind}) AS `{f.name}`")
+    return batch.selectExpr(*exprs)
 
 
 class AlertBatchWriter:

@@ -164,7 +164,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, key: str = "doc_i
         F.col("id").alias("item"), F.col("position").alias("item_position"), "window", F.col("slots").alias("item_slots"))
     wanted = docs.sparkSession.sparkContext.broadcast(_leading_bits(known))
     lengths = known.groupBy("item").agg(F.count("*").alias("windows"))
-    found = template_windows(docs, key, text, wanted).join(known, "window")
+    found = template_windows(docs, key, text, wanted).join(known.hint("merge"), "window")
     # Windows of one occurrence keep their distance, so these groups are no longer than an item.
     runs = (found.groupBy("id", "item", (F.col("position") - F.col("item_position")).alias("shift"))
             .agg(F.countDistinct("position").alias("matched"),

@@ -103,7 +103,7 @@ def draw_slots(sources: DataFrame, shards: int, seed: int) -> DataFrame:
 
     counts = (sources.where("source_size > 0").select("source_no", "source_size", "blocks", "target")
               .mapInPandas(count, "source_no int, blocks bigint, filled double, shard int, first bigint, n bigint"))
-    return counts.where("n > 0").repartition("source_no", "shard").mapInPandas(fill, SLOT_SCHEMA)
+    return counts.where("n > 0").repartition(shards, "shard").mapInPandas(fill, SLOT_SCHEMA)
 
 
 def mix_sources(docs: DataFrame, block_words: int = 64, shards: int = 256, total_share: float = 1.5,
@@ -148,7 +148,8 @@ def _pieces(placed: DataFrame, slots: DataFrame) -> DataFrame:
                      F.greatest("start", "block_start").alias("from"),
                      F.least(F.col("start") + F.col("size"), F.col("block_start") + F.col("block_words")).alias("to")))
     upto = F.least(F.col("to"), F.col("block_start") + F.round(F.col("share") * F.col("block_words")).cast("long"))
-    return (spans.join(slots, ["source_no", "block"])
+    # Spark can't tell how many slots a few counts become and would broadcast them.
+    return (spans.join(slots.hint("merge"), ["source_no", "block"])
             .select("shard", "slot", "source_no", "start", (F.col("from") - F.col("start")).alias("first"),
                     (upto - F.col("from")).alias("words"))
             .where("words > 0"))

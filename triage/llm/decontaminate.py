@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
-from xxhash import xxh64_intdigest
 
 from triage.llm.columns import text_or_empty
 
@@ -16,83 +14,86 @@ WINDOW = 8
 # Tokens in a row that make a match: six windows of eight that follow each other.
 MATCHED_TOKENS = 13
 FILTER_BITS = 24
-REMEMBERED_WORDS = 500_000
+BYTES_AT_ONCE = 1 << 20
 
-NUMBER = re.compile(r"\d[\d.,:/]*")
 NUMBER_WORDS = frozenset((
     "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve"))
-SENTENCE_ENDS, CLOSING = (".", "!", "?", ":"), "\"')]}»”’"
 UNITS = frozenset((
     "mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles", "meter", "meters",
     "mg", "g", "kg", "gram", "grams", "ton", "tons", "ounce", "ounces", "pound", "pounds", "ml", "l", "liter", "liters",
     "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months",
     "year", "years", "dollar", "dollars", "cent", "cents", "euro", "euros", "percent", "degrees", "mph"))
-NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = (np.uint64(xxh64_intdigest(s)) for s in ("<number>", "<unit>", "<name>"))
-
-IS_NUMBER, IS_UNIT, IS_CAPITALISED, ENDS_SENTENCE = 1, 2, 4, 8
 WINDOW_SCHEMA = "id bigint, position bigint, window bigint, slots array<string>"
 
+# What a byte is: white space, a mark, a digit, or a letter, to which all bytes beyond ASCII count.
+SPACE, MARK, DIGIT, LETTER, CAPITAL = range(5)
+KIND = np.full(256, MARK, dtype=np.uint8)
+KIND[list(b" \t\n\x0b\x0c\r\x00")] = SPACE
+KIND[list(b"0123456789")] = DIGIT
+KIND[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = LETTER
+KIND[ord("A"):ord("Z") + 1] = CAPITAL
+SENTENCE_END = np.isin(np.arange(256), list(b".!?:\x00"))
+_random = np.random.default_rng(11)
+BYTE_VALUE = _random.integers(1, 1 << 63, size=256, dtype=np.uint64)
+BYTE_VALUE[ord("A"):ord("Z") + 1] = BYTE_VALUE[ord("a"):ord("z") + 1]
+NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = _random.integers(1, 1 << 63, size=3, dtype=np.uint64)
+STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def word_hashes(content: np.ndarray, letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of each word's letters and digits, ignoring the case of A-Z and of accented Latin-1 letters.
+
+    ``letters`` are their positions in ``content``; a word's begin at ``starts`` in it.
+    """
+    lengths = np.diff(starts, append=len(letters))
+    place = np.arange(len(letters)) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(int(lengths.max(initial=0)) + 1, STEP, dtype=np.uint64), dtype=np.uint64)
+    accented = np.flatnonzero(content[:-1] == 0xC3) + 1
+    accented = accented[(content[accented] >= 0x80) & (content[accented] <= 0x9E) & (content[accented] != 0x97)]
+    folded = content.copy()
+    folded[accented] += 0x20
+    return np.add.reduceat(BYTE_VALUE[folded[letters]] * powers[place], starts)
+
 
-def bare(text: str) -> str:
-    """A word without the marks around it."""
-    start, end = 0, len(text)
-    while start < end and not text[start].isalnum():
-        start += 1
-    while end > start and not text[end - 1].isalnum():
-        end -= 1
-    return text[start:end]
+def _hashes_of(words: frozenset[str]) -> np.ndarray:
+    content = np.frombuffer(" ".join(sorted(words)).encode(), dtype=np.uint8)
+    return np.unique(template_tokens(content, plain=True)[0])
 
 
-class Templates:
-    """Turns texts into template tokens: hashes of lower-cased words, with typed placeholders.
+def template_tokens(content: np.ndarray, plain: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A text's words as hashes, with placeholders, and where each word begins and ends.
 
     Numbers become one placeholder, units after a number another, and
-    capitalised words inside a sentence a third. Marks around words are dropped.
+    capitalised words inside a sentence a third; ``plain`` leaves them as they
+    are. Marks in and around words are dropped, and so are words of marks alone.
     """
-
-    def __init__(self):
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.hashes = np.zeros(1024, dtype=np.uint64)
-        self.traits = np.zeros(1024, dtype=np.uint8)
-
-    def learn(self, word: bytes) -> None:
-        text = word.decode("utf-8", "replace")
-        plain = text if text.isalpha() else bare(text)
-        lowered = plain.lower()
-        traits = 0 if plain is text else ENDS_SENTENCE * (text.rstrip(CLOSING)[-1:] in SENTENCE_ENDS)
-        if lowered in NUMBER_WORDS or plain[:1].isdigit() and NUMBER.fullmatch(plain):
-            traits |= IS_NUMBER
-        if lowered in UNITS:
-            traits |= IS_UNIT
-        if plain[:1].isupper() and plain[1:].islower():
-            traits |= IS_CAPITALISED
-        n = self.known[word] = len(self.known)
-        if n == len(self.hashes):
-            self.hashes, self.traits = (np.concatenate((a, np.zeros_like(a))) for a in (self.hashes, self.traits))
-        self.hashes[n] = xxh64_intdigest(lowered) if plain else 0
-        self.traits[n] = traits
-
-    def tokens(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Template tokens, which of them are placeholders, and their words."""
-        words = text.split()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.forget()
-        for word in set(words).difference(self.known):
-            self.learn(word)
-        ids = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
-        tokens, traits = self.hashes[ids], self.traits[ids]
-        spoken = tokens != 0
-        if not spoken.all():
-            tokens, traits, words = tokens[spoken], traits[spoken], [w for w, s in zip(words, spoken) if s]
-        before = np.concatenate(([np.uint8(ENDS_SENTENCE)], traits[:-1])) if len(traits) else traits
-        number = (traits & IS_NUMBER) != 0
-        unit = ((traits & IS_UNIT) != 0) & ((before & IS_NUMBER) != 0)
-        name = ((traits & IS_CAPITALISED) != 0) & ((before & ENDS_SENTENCE) == 0)
-        tokens = np.select([number, unit, name], [NUMBER_SLOT, UNIT_SLOT, NAME_SLOT], tokens)
-        return tokens, number | unit | name, words
+    kind = KIND[content]
+    letters = np.flatnonzero(kind >= DIGIT)
+    if not len(letters):
+        nothing = np.empty(0, dtype=np.int64)
+        return nothing.astype(np.uint64), nothing.astype(bool), nothing, nothing
+    word = np.cumsum(kind == SPACE)[letters]
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
+    tokens = word_hashes(content, letters, starts)
+    first = letters[starts]
+    last = letters[np.append(starts[1:], len(letters)) - 1]
+    if plain:
+        return tokens, np.zeros(len(tokens), dtype=bool), first, last + 1
+    kind = kind[letters]
+    lengths = np.diff(starts, append=len(letters))
+    number = (np.add.reduceat(kind == DIGIT, starts, dtype=np.int64) == lengths) | np.isin(tokens, NUMBER_HASHES)
+    unit = np.append(False, number[:-1])
+    unit[unit] = np.isin(tokens[unit], UNIT_HASHES)
+    ends = np.cumsum(SENTENCE_END[content])
+    opens = np.append(True, ends[first[1:]] > ends[last[:-1]])
+    name = ((kind[starts] == CAPITAL) & ~opens & (lengths > 1)
+            & (np.add.reduceat(kind != LETTER, starts, dtype=np.int64) == 1))
+    for slot, value in ((name, NAME_SLOT), (unit, UNIT_SLOT), (number, NUMBER_SLOT)):
+        tokens[slot] = value
+    return tokens, number | unit | name, first, last + 1
+
+
+NUMBER_HASHES, UNIT_HASHES = _hashes_of(NUMBER_WORDS), _hashes_of(UNITS)
 
 
 def window_hashes(tokens: np.ndarray) -> np.ndarray:
@@ -105,7 +106,14 @@ def window_hashes(tokens: np.ndarray) -> np.ndarray:
     return total
 
 
-_TEMPLATES = Templates()
+def _grouped(contents: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts in groups of about ``BYTES_AT_ONCE``, each with the number of texts before it."""
+    start = size = 0
+    for i, content in enumerate(contents):
+        size += len(content)
+        if size >= BYTES_AT_ONCE or i == len(contents) - 1:
+            yield start, contents[start:i + 1]
+            start, size = i + 1, 0
 
 
 def template_windows(texts: DataFrame, key: str, text: str, wanted=None) -> DataFrame:
@@ -116,18 +124,21 @@ def template_windows(texts: DataFrame, key: str, text: str, wanted=None) -> Data
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for key, text in zip(batch["id"], batch["content"]):
-                tokens, is_slot, words = _TEMPLATES.tokens(text)
+            rows, ids = [], batch["id"].tolist()
+            for before, texts in _grouped(batch["content"].tolist()):
+                joined = b"\0".join(texts)
+                tokens, is_slot, starts, ends = template_tokens(np.frombuffer(joined, dtype=np.uint8))
+                bounds = np.cumsum([0] + [len(text) + 1 for text in texts])
+                owner = np.searchsorted(bounds, starts, side="right") - 1
                 windows = window_hashes(tokens)
-                at = np.arange(len(windows))
+                wanted_here = owner[:len(windows)] == owner[WINDOW - 1:]
                 if wanted is not None:
                     lead = (windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                    at = np.flatnonzero(wanted.value[lead >> 3] >> (lead & 7).astype(np.uint8) & 1)
-                for position, window in zip(at.tolist(), windows[at].astype(np.int64).tolist()):
-                    slots = [bare(words[position + k].decode("utf-8", "replace")).lower()
-                             for k in np.flatnonzero(is_slot[position:position + WINDOW])]
-                    rows.append((key, position, window, slots))
+                    wanted_here &= (wanted.value[lead >> 3] >> (lead & 7).astype(np.uint8) & 1).astype(bool)
+                for at in np.flatnonzero(wanted_here).tolist():
+                    slots = [joined[starts[k]:ends[k]].decode("utf-8", "replace").lower()
+                             for k in range(at, at + WINDOW) if is_slot[k]]
+                    rows.append((ids[before + owner[at]], at, windows[at].astype(np.int64), slots))
             yield pd.DataFrame(rows, columns=["id", "position", "window", "slots"]).astype({"id": "Int64"})
 
     return (texts.select(F.col(key).cast("long").alias("id"), text_or_empty(text).cast("binary").alias("content"))

@@ -16,7 +16,7 @@ from triage.llm.shards import shard_listing
 from triage.llm.simhash import near_duplicates
 from triage.llm.token_counts import count_tokens
 from triage.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_block_rules, path_of
-from triage.session import shared_dir
+from triage.plans.models import output_location
 from triage.sources.tables import read_table
 
 SHARDS = 16
@@ -75,7 +75,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens and mark those over the context length."""
     return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
-                        f"{shared_dir(spark).rstrip('/')}/token-counts", TOKEN_LIMIT)
+                        output_location(spark, data_dir, "token-counts"), TOKEN_LIMIT)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from triage.llm.columns import WHITE_SPACE, WHITE_SPACE_RUN, text_or_empty
+from triage.llm.columns import WHITE_SPACE, text_or_empty
+from triage.session import shared_dir
 
 CACHE_SCHEMA = "digest binary, n_tokens bigint"
 # Words whose token counts a Python worker remembers; it starts afresh beyond that.
@@ -20,15 +21,18 @@ WORDS_AT_ONCE = 1000
 
 
 def content_digest(text: Column) -> Column:
-    """Digest of a text with white-space runs as one space, which no count depends on."""
-    return F.unhex(F.sha2(F.btrim(F.regexp_replace(text, WHITE_SPACE_RUN, " "), F.lit(WHITE_SPACE)), 256))
+    """Digest of a text trimmed and with only spaces for white space, which no count depends on."""
+    for character in WHITE_SPACE[1:]:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.unhex(F.sha2(F.btrim(text), 256))
 
 
 class WordCounter:
     """Counts tokens by adding up those of the words between ASCII white space.
 
-    That equals encoding the whole text for tokenizers that drop white space
-    and never join what it parts. Words recur, so their counts are remembered.
+    That equals encoding the whole text for tokenizers that ignore case, drop
+    white space, never join what it parts and split marks from letters. Words
+    recur, so their counts are remembered.
     """
 
     def __init__(self, vocabulary: str):
@@ -47,16 +51,23 @@ class WordCounter:
         tokens = np.array([start for start, _ in encoded.offsets], dtype=np.int64)
         return np.bincount(np.searchsorted(starts, tokens, side="right") - 1, minlength=len(words)).tolist()
 
+    def learn(self, words: set[bytes]) -> None:
+        """Remember the counts of new words. A full stop or comma after a letter is a token of its own."""
+        marked = {word: word[:-1] for word in words if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
+        new = list((words - marked.keys()) | (set(marked.values()) - self.known.keys()))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start:start + WORDS_AT_ONCE]
+            self.known.update(zip(part, self.word_counts(part)))
+        self.known.update({word: self.known[stem] + 1 for word, stem in marked.items()})
+
     def counts(self, texts: list[bytes]) -> list[int]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         totals = []
         for text in texts:
-            words = text.split()
-            new = list(set(words).difference(self.known))
-            for start in range(0, len(new), WORDS_AT_ONCE):
-                part = new[start:start + WORDS_AT_ONCE]
-                self.known.update(zip(part, self.word_counts(part)))
+            # Special tokens are matched before letters are lower-cased, so their case matters.
+            words = (text if b"<|" in text else text.lower()).split()
+            self.learn(set(words).difference(self.known))
             totals.append(sum(map(self.known.__getitem__, words)))
         return totals
 
@@ -88,7 +99,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, cache_dir: str, limit: i
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``n_bytes, n_tokens, over_limit``.
 
-    ``vocabulary_file`` is a Hugging Face tokenizer that drops white space; the
+    ``vocabulary_file`` is a Hugging Face tokenizer as ``WordCounter`` needs it; the
     driver reads it and sends it to the workers. Counts are cached under
     ``cache_dir`` by tokenizer version and content digest. Of texts that are not
     there yet each distinct one is encoded once and its count appended. Null
@@ -96,12 +107,13 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, cache_dir: str, limit: i
     counts, which reading merges.
     """
     spark = docs.sparkSession
+    shared_dir(spark)
     vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
     version = hashlib.sha256(vocabulary.encode()).hexdigest()
     path = f"{cache_dir.rstrip('/')}/{version}"
     content = text_or_empty(text)
     keyed = docs.select(F.col(key), F.octet_length(content).cast("long").alias("n_bytes"),
-                        content_digest(content).alias("digest"))
+                        content_digest(content).alias("digest")).checkpoint()
     # One document stands for all with its text. Only the keys are shuffled to find it.
     misses = (keyed.groupBy("digest").agg(F.min(key).alias("__key"))
               .join(read_cache(spark, path), "digest", "left_anti"))

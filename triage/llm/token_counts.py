@@ -54,7 +54,7 @@ class WordCounter:
     def learn(self, words: set[bytes]) -> None:
         """Remember the counts of new words. A full stop or comma after a letter is a token of its own."""
         marked = {word: word[:-1] for word in words if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
-        new = list((words - marked.keys()) | (set(marked.values()) - self.known.keys()))
+        new = list({stem for stem in map(marked.get, words, words) if stem not in self.known})
         for start in range(0, len(new), WORDS_AT_ONCE):
             part = new[start:start + WORDS_AT_ONCE]
             self.known.update(zip(part, self.word_counts(part)))

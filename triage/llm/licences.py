@@ -15,6 +15,7 @@ EQUIVALENT = {
     "licence": "license",
     "licences": "licenses",
     "licenced": "licensed",
+    "sublicence": "sublicense",
     "sub license": "sublicense",
     "non infringement": "noninfringement",
     "non commercial": "noncommercial",

@@ -140,3 +140,10 @@ def test_settings_grid_reproduces_the_trained_model(trained, spark, small_dir):
     report, _ = trained
     rows = training.tune_forest_settings(spark, small_dir, (4096,), (30,), (8,)).collect()
     assert len(rows) == 1 and rows[0]["accuracy"] == pytest.approx(report["accuracy"])
+
+
+def test_filter_on_predictions_scores_each_row_once(spark, small_dir):
+    alerts = evaluation.batch_critical_alerts(spark, small_dir)
+    plan = alerts._jdf.queryExecution().optimizedPlan().toString()
+    # The model's innermost step reads the text; it stands once if the chain does.
+    assert plan.count("UDF(coalesce(message_text") == 1, plan[:2000]

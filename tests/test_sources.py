@@ -103,3 +103,13 @@ def test_small_table_helpers(spark):
     assert len(collect_small(small, "ids", max_rows=10)) == 10
     with pytest.raises(ValueError):
         collect_small(spark.range(11), "ids", max_rows=10)
+
+
+def test_json_lines_must_be_one_object_with_text_in_text_fields(spark):
+    lines = ['{"message_text": "a"} junk', '{"message_text": "a"}{"message_text": "b"}', '{"message_text": "a"},{}',
+             '{"message_text": "a", "unit_id": 7}', '{"message_text": "a", "gps_lat": "NaN"}', '{"message_text": "a"} ']
+    df = spark.createDataFrame([(str(i), line) for i, line in enumerate(lines)], "file_name string, line string")
+    rows = {int(r["file_name"]): r for r in parse_json_lines(df).collect()}
+    assert [rows[i]["_is_object"] for i in range(6)] == [False, False, False, True, True, True]
+    assert [rows[i]["corrupt_record"] is None for i in range(6)] == [False] * 5 + [True]
+    assert rows[3]["unit_id"] is None and rows[4]["gps_lat"] is None and rows[5]["message_text"] == "a"

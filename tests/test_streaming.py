@@ -163,3 +163,20 @@ def test_alert_job_plan_and_reports(spark, small_dir, scratch):
     per_hour = live_jobs.alerts_per_unit_hour(full, units).collect()
     assert sum(r["alerts"] for r in per_hour) == alerts.count()
     assert all(r["unit_id"] == "Oryx-1" for r in per_hour)
+
+
+def test_replay_that_decides_otherwise_replaces_the_whole_batch(spark, model, scratch):
+    intake = _land(os.path.join(scratch, "landing"))
+    outputs = live.AlertOutputs(os.path.join(scratch, "out"))
+
+    def crash(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("made-up crash")
+
+    with pytest.raises(Exception, match="made-up crash"):
+        live.run_alert_stream(spark, model, intake, outputs, max_files=2, after_batch=crash)
+    # Another alert level stands for a model that judges the same rows differently.
+    live.run_alert_stream(spark, model, intake, outputs, max_files=2, level="MEDIUM")
+    routed = [live.read_outcome(spark, outputs, o).select("message_id", "file_name") for o in ("alert", "reject", "scored")]
+    seen = sorted((r["message_id"], r["file_name"].split("/")[-1]) for df in routed for r in df.collect())
+    assert seen == sorted((mid, name) for name, _, rows in FILES for mid, _ in rows)

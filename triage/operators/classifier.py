@@ -123,20 +123,21 @@ def build_pipeline(settings: ForestSettings = DEFAULT_SETTINGS, text_col: str =
 # The forest bins every feature of every training row densely (4 bytes per
 # feature), so a partition's share of that matrix is bounded by this budget.
 BINNED_BYTES_PER_PARTITION = 32 * 1024 * 1024
+FEWEST_PARTITIONS = 8
 
 
-def training_partitions(spark: SparkSession, rows: int, num_features: int,
-                        partitions: int | None = None) -> int:
-    """Partitions for a fit: every core busy, and each partition's binned rows within budget.
+def training_partitions(rows: int, num_features: int, partitions: int | None = None) -> int:
+    """Partitions for a fit, with each partition's binned rows within budget.
 
-    The count grows with rows x features, so wide feature spaces or large
+    The forest draws its samples per partition, so the count depends on the
+    data alone: the same rows give the same model on any cluster. It grows with rows x features, so wide feature spaces or large
     tables split into more, smaller cached blocks that can spill instead of
     exhausting executor memory.
     """
     if partitions:
         return partitions
     by_size = -(-rows * num_features * 4 // BINNED_BYTES_PER_PARTITION)
-    return max(1, spark.sparkContext.defaultParallelism, by_size)
+    return max(FEWEST_PARTITIONS, by_size)
 
 
 def fit_classifier(train: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS,
@@ -144,13 +145,12 @@ def fit_classifier(train: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS
     """Fit the pipeline on cleaned training rows and append the label decoder.
 
     The training rows are hash-partitioned by key into a count that depends
-    only on the row count, feature space and cluster size (so the same rows
+    only on the row count and feature space (so the same rows
     give the same model), sorted inside each partition, and persisted for
     the fit: the IDF, the label indexer and every tree level read them again.
     """
-    spark = train.sparkSession
     subset = train.select(key, TEXT, LABEL)
-    n = training_partitions(spark, subset.count(), settings.num_features, partitions)
+    n = training_partitions(subset.count(), settings.num_features, partitions)
     rows = (subset.repartition(n, key)
                   .sortWithinPartitions(key)
                   .persist(StorageLevel.MEMORY_AND_DISK))
@@ -192,9 +192,10 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     scored = model.transform(staged)
     ok = ~F.col("_text_missing")
     out = [F.col("_text_kept").alias(TEXT) if c == TEXT else F.col(c) for c in cols]
-    return scored.select(*out,
-                         F.when(ok, F.col(PREDICTION)).alias(PREDICTION),
-                         F.when(ok, F.col(PREDICTED)).alias(PREDICTED))
+    # Generated, not projected: a filter on the prediction would otherwise be
+    # pushed below the projection with a copy of the whole model.
+    predicted = F.struct(F.when(ok, F.col(PREDICTION)).alias(PREDICTION), F.when(ok, F.col(PREDICTED)).alias(PREDICTED))
+    return scored.select(*out, F.inline(F.array(predicted)))
 
 
 def score_with_probabilities(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -144,10 +144,12 @@ def mix_second_language(df: DataFrame, spec: SynthesisSpec, rate: float = 0.15,
     ``u('lang') < rate`` and its priority has second-language templates; the
     template is chosen by priority alone. Adds ``is_second_language``.
     """
+    if not spec.second_templates:
+        return df.withColumn("is_second_language", F.lit(False))
     speakers = [u for u, lang in spec.second_language_of.items() if lang == spec.second_language]
     by_priority = F.create_map(*[x for p in sorted(spec.second_templates)
                                  for x in (F.lit(p), _template_array(spec.second_templates[p]))])
-    options = F.element_at(by_priority, F.col("priority")) if spec.second_templates else F.lit(None)
+    options = F.element_at(by_priority, F.col("priority"))
     speaks = F.col("unit_id").isin(*speakers) if speakers else F.lit(False)
     switched = speaks & (_u("lang", seed) < F.lit(rate)) & F.coalesce(F.size(options) > 0, F.lit(False))
     chosen = F.element_at(options, _pick_index(_u("template", seed), F.size(options)))

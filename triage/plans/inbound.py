@@ -43,5 +43,6 @@ def score_inbound_json(spark: SparkSession, data_dir: str, output_dir: str | Non
     routed = intake.routed_lines(model, _lines(spark, data_dir))
     kept = routed.where(F.col("outcome") != F.lit(intake.OUTCOME_SCORED))
     kept.write.mode("overwrite").partitionBy("outcome").parquet(target)
-    written = spark.read.parquet(target)
+    # An intake without alerts and rejects writes no file to read a schema from.
+    written = spark.read.schema(kept.schema).parquet(target)
     return intake.alerts_of(written)

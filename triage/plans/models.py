@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from triage.operators import classifier as clf
 from triage.operators.evaluation import accuracy_summary
-from triage.session import shared_dir, use_utc
+from triage.session import path_exists, shared_dir, use_utc
 from triage.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -83,29 +83,25 @@ def priority_model(spark: SparkSession, data_dir: str, model_dir: str | None = N
     """The saved model for ``data_dir``.
 
     An explicit ``model_dir`` must hold a model, or the job fails. Without
-    one, the default location is used and a missing model is trained first.
+    one, the default location is used and a missing model is trained first;
+    a model that is there but can't be read fails the job and stays as it is.
     """
     use_utc(spark)
     path = model_dir or default_model_dir(spark, data_dir, settings)
     if path in _LOADED:
         return _LOADED[path]
-    try:
-        model = clf.load_model(path)
-    except Exception:
-        if model_dir is not None:
-            raise
+    if model_dir is None and not path_exists(spark, path):
         log.info("no priority model at %s yet; training one", path)
         model, _ = train_model(spark, data_dir, path, settings)
+    else:
+        model = clf.load_model(path)
     _LOADED[path] = model
     return model
 
 
 def load_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> PipelineModel:
     """Load the model from disk, never from memory; fails when it cannot be read."""
-    path = model_dir or default_model_dir(spark, data_dir)
-    if model_dir is None:
-        priority_model(spark, data_dir)
-    return clf.load_model(path)
+    return clf.load_model(model_dir or default_model_dir(spark, data_dir))
 
 
 def held_out_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for models, checkpoints and intermediate tables.
 
     This is the folder the cluster names in ``spark.checkpoint.dir``. When
-    the session has none (a local run or a test), a fresh local folder is
-    created and registered as the checkpoint folder so that later calls in
+    the session has none, a cluster session fails; a local one gets a fresh
+    folder, registered as the checkpoint folder so that later calls in
     the same session agree.
     """
     current = spark.sparkContext.getCheckpointDir()
@@ -55,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="triage-work-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
     spark.sparkContext.setCheckpointDir(configured)
@@ -67,6 +69,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder is at ``path``, in whichever store that names."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None for remote storage."""
     parsed = urlparse(path)

@@ -22,50 +22,55 @@ REASON_UNPARSEABLE = "unparseable"
 REASON_MISSING_TEXT = "missing_text"
 
 
-def _parse_schema(schema: T.StructType, text_field: str) -> T.StructType:
-    # The text field is parsed as VARIANT so that a number or object given as
+def _parse_schema(schema: T.StructType) -> T.StructType:
+    # Text fields are parsed as VARIANT so that a number or object given as
     # text can be told apart from a string and treated as a wrong type.
-    fields = [T.StructField(f.name, T.VariantType()) if f.name == text_field else f
+    fields = [T.StructField(f.name, T.VariantType()) if f.dataType == T.StringType() else f
               for f in schema.fields]
     return T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
 
 
+def is_one_object(line: Column) -> Column:
+    """True when a line is one complete JSON object with nothing after it.
+
+    The JSON parsers stop after the first value. Between brackets, whatever
+    follows it must be valid too, and a second value shows as a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.coalesce(F.schema_of_variant(listed).startswith("ARRAY<OBJECT")
+                      & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
+
+
 def parse_json_lines(df: DataFrame, line_col: str = "line", schema: T.StructType = WIRE_MESSAGE,
-                     text_field: str = TEXT_FIELD, keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
+                     keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
     """Parse ``line_col`` under ``schema``; add the fields, ``corrupt_record`` and ``_is_object``.
 
     Columns named in ``keep`` are carried through in front of the fields.
     Empty lines should be filtered out by the caller when they carry nothing.
     """
-    parsed = F.from_json(F.col(line_col), _parse_schema(schema, text_field),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    staged = df.select(*[F.col(c) for c in keep], F.col(line_col).alias("_line"), parsed.alias("_p"))
-
-    spark_corrupt = F.col("_p._corrupt_record").isNotNull()
-    # Spark flags both syntax errors and wrong-typed fields; re-check only the
-    # flagged lines to learn whether they hold one complete object.
-    is_object = (F.when(F.col("_p").isNull(), F.lit(False))
-                 .when(spark_corrupt,
-                       F.coalesce(F.schema_of_variant(F.try_parse_json(F.col("_line"))).startswith("OBJECT"),
-                                  F.lit(False)))
-                 .otherwise(F.lit(True)))
-
-    text_v = F.col(f"_p.{text_field}")
-    text_type = F.schema_of_variant(text_v)
-    text_is_string = text_type == F.lit("STRING")
-    text_wrong_type = text_v.isNotNull() & ~F.is_variant_null(text_v) & ~text_is_string
+    parsed = F.from_json(F.col(line_col), _parse_schema(schema),
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                          "allowNonNumericNumbers": "false"})
+    staged = df.select(*[F.col(c) for c in keep], F.col(line_col).alias("_line"), parsed.alias("_p"),
+                       is_one_object(F.col(line_col)).alias(IS_OBJECT))
+    texts = [f.name for f in schema.fields if f.dataType == T.StringType()]
+
+    def is_text(name: str) -> Column:
+        return F.schema_of_variant(F.col(f"_p.{name}")) == F.lit("STRING")
 
     def field(f: T.StructField) -> Column:
-        if f.name == text_field:
-            value = F.when(text_is_string, F.variant_get(text_v, "$", "string"))
-        else:
-            value = F.col(f"_p.{f.name}")
+        value = F.col(f"_p.{f.name}")
+        if f.name in texts:
+            value = F.when(is_text(f.name), F.variant_get(value, "$", "string"))
         return F.when(F.col(IS_OBJECT), value).cast(f.dataType).alias(f.name)
 
-    corrupt = F.when(~F.col(IS_OBJECT) | spark_corrupt | text_wrong_type, F.col("_line"))
-    return (staged.withColumn(IS_OBJECT, is_object)
-            .select(*[F.col(c) for c in keep], *[field(f) for f in schema.fields],
-                    corrupt.alias("corrupt_record"), F.col(IS_OBJECT)))
+    wrong_type = F.lit(False)
+    for name in texts:
+        value = F.col(f"_p.{name}")
+        wrong_type = wrong_type | (value.isNotNull() & ~F.is_variant_null(value) & ~is_text(name))
+    corrupt = F.when(~F.col(IS_OBJECT) | F.col("_p._corrupt_record").isNotNull() | wrong_type, F.col("_line"))
+    return staged.select(*[F.col(c) for c in keep], *[field(f) for f in schema.fields],
+                         corrupt.alias("corrupt_record"), F.col(IS_OBJECT))
 
 
 def reject_reason(text_col: str = TEXT_FIELD) -> Column:

@@ -2,21 +2,20 @@
 
 The frozen model (IDF weights and label order are never refitted on stream
 data) is applied to the streaming plan once, at start. Each micro-batch is
-then routed, in one write, into partitions of the output folder:
+then written to a folder of its own, each row with its ``outcome``:
 
-* ``outcome=alert``  - rows predicted at the alert level, with the batch id;
-* ``outcome=reject`` - rows that cannot be scored (no text, or unreadable lines);
-* ``outcome=scored`` - the other rows, with key, file, arrival and prediction.
+* ``alert``  - rows predicted at the alert level;
+* ``reject`` - rows that cannot be scored (no text, or unreadable lines);
+* ``scored`` - the other rows, with key, file, arrival and prediction.
 
-Every consumed row lands in exactly one partition, so the three together are
+Every consumed row is written exactly once, so the three together are
 the intake log: which batch consumed which file, and what it decided.
 
-Each batch writes ``outcome=*/batch_id=<id>`` with dynamic partition
-overwrite. ``foreachBatch`` runs a batch again after a failure with the same
-id and files, so a replay replaces exactly that batch's output: alerts and
-rejects are written exactly once across restarts. Empty outcomes write
-nothing, so a batch without critical rows adds no alert rows. Rows are
-written by the executors; nothing is collected on the driver.
+Each batch overwrites ``batch_id=<id>``. ``foreachBatch`` runs a batch again
+after a failure with the same id and files, so a replay replaces all that an
+earlier attempt wrote, also when it decides otherwise: alerts and rejects are
+written exactly once across restarts. Rows are written by the executors;
+nothing is collected on the driver.
 
 A batch that fails either stops the query (``on_error='raise'``, the
 default; restart it to retry the batch) or is logged to ``errors/`` with its
@@ -61,6 +60,9 @@ ROUTED_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+# The batch id is the name of the folder.
+WRITTEN_SCHEMA = T.StructType([f for f in ROUTED_SCHEMA.fields if f.name != "batch_id"])
+
 ERROR_SCHEMA = T.StructType([T.StructField("error", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
@@ -90,33 +92,22 @@ def landed_file_name() -> Column:
     return F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
 
 
-_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LISTING_DEFAULT = "10000"
-
-
-def limit_listing_tasks(spark: SparkSession) -> None:
-    """List a micro-batch's files with at most one task per core.
-
-    A batch of many small landed files is listed by a Spark job with one task
-    per file up to the listing parallelism (10,000 by default); scheduling
-    that many tiny tasks costs more than the listing itself. An explicitly
-    configured value is left alone.
-    """
-    if spark.conf.get(_LISTING_PARALLELISM, _LISTING_DEFAULT) == _LISTING_DEFAULT:
-        spark.conf.set(_LISTING_PARALLELISM, str(max(1, spark.sparkContext.defaultParallelism)))
+# How much older than the newest landed file another may be and still be read.
+# Files beyond that are dropped from the checkpoint's memory of what was seen.
+MAX_FILE_AGE = "365d"
 
 
 def read_landed_stream(spark: SparkSession, intake_dir: str, max_files: int | None = None,
-                       schema: T.StructType = LIVE_FIELDS_WITH_ID) -> DataFrame:
+                       schema: T.StructType = LIVE_FIELDS_WITH_ID, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Newly landing JSON files under a declared schema, with ``file_name``.
 
     Keys outside the schema are not read. Files are admitted oldest first;
     ``max_files`` caps the files admitted per micro-batch (default: all new
     files). Consumed files are tracked in the query's checkpoint, so a file
-    is consumed once even if it is listed again.
+    is consumed once even if it is listed again. Files more than
+    ``max_file_age`` older than the newest one are ignored.
     """
-    limit_listing_tasks(spark)
-    reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE")
+    reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE").option("maxFileAge", max_file_age)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return (reader.json(intake_dir)
@@ -144,7 +135,7 @@ def scored_lines(model: PipelineModel, lines: DataFrame, level: str = "CRITICAL"
     return intake.routed_lines(model, lines, level)
 
 
-def route_batch(batch: DataFrame, batch_id: int, keep_scored: bool = False) -> DataFrame:
+def route_batch(batch: DataFrame, keep_scored: bool = False) -> DataFrame:
     """One output row per consumed row, in one projection (one scan of the batch).
 
     Alert and reject rows keep every field. Other scored rows keep only their
@@ -159,11 +150,9 @@ def route_batch(batch: DataFrame, batch_id: int, keep_scored: bool = False) -> D
     detail = {"timestamp", "unit_id", "message_text", "line"}
     present = set(batch.columns)
     exprs = []
-    for f in ROUTED_SCHEMA.fields:
+    for f in WRITTEN_SCHEMA.fields:
         kind = f.dataType.simpleString()
-        if f.name == "batch_id":
-            value = f"{int(batch_id)}"
-        elif f.name not in present:
+        if f.name not in present:
             value = "NULL"
         elif f.name in detail:
             value = f"CASE WHEN {full} THEN `{f.name}` END"
@@ -193,25 +182,22 @@ class AlertBatchWriter:
         self.after_batch = after_batch
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        # A batch of many small files is packed into more tasks than cores;
-        # merging them (a narrow coalesce, no shuffle) keeps every core busy
-        # with fewer tasks and fewer output files. Smaller batches are unchanged.
-        batch = batch_df.coalesce(max(1, batch_df.sparkSession.sparkContext.defaultParallelism))
+        batch = batch_df
         if self.prepare_batch is not None:
             batch = self.prepare_batch(batch, batch_id)
+        # One folder per batch: a replay replaces all that an earlier attempt wrote.
+        folder = f"{self.outputs.routed}/batch_id={batch_id}"
         try:
-            (route_batch(batch, batch_id, self.keep_scored)
-             .write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("outcome", "batch_id")
-             .parquet(self.outputs.routed))
+            route_batch(batch, self.keep_scored).write.mode("overwrite").parquet(folder)
         except Exception as err:
             if self.on_error != "skip":
                 raise
             text = str(err).strip()
             message = text.splitlines()[0] if text else type(err).__name__
             log.warning("batch %s skipped: %s", batch_id, message)
-            errors = batch_df.sparkSession.createDataFrame([(message,)], "error string")
+            spark = batch_df.sparkSession
+            spark.createDataFrame([], WRITTEN_SCHEMA).write.mode("overwrite").parquet(folder)
+            errors = spark.createDataFrame([(message,)], "error string")
             errors.write.mode("overwrite").parquet(f"{self.outputs.errors}/batch_id={batch_id}")
         if self.after_batch is not None:
             self.after_batch(batch_id)
@@ -244,10 +230,10 @@ def start_alert_stream(spark: SparkSession, model: PipelineModel, intake_dir: st
     return _start(scored, outputs, writer, available_now, processing_time)
 
 
-def read_line_stream(spark: SparkSession, intake_dir: str, max_files: int | None = None) -> DataFrame:
+def read_line_stream(spark: SparkSession, intake_dir: str, max_files: int | None = None,
+                     max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Newly landing files as raw lines, with ``file_name`` and ``arrival_ts``."""
-    limit_listing_tasks(spark)
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", max_file_age)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.text(intake_dir).select(landed_file_name().alias("file_name"),

@@ -147,3 +147,42 @@ def test_filter_on_predictions_scores_each_row_once(spark, small_dir):
     plan = alerts._jdf.queryExecution().optimizedPlan().toString()
     # The model's innermost step reads the text; it stands once if the chain does.
     assert plan.count("UDF(coalesce(message_text") == 1, plan[:2000]
+
+
+def test_reports_on_the_trained_model(trained, spark, small_dir):
+    report, model = trained
+    trees = training.fit_random_forest(spark, small_dir).collect()
+    assert len(trees) == 30 and all(1 <= t["depth"] <= 8 and t["nodes"] > t["depth"] for t in trees)
+    labels = clf.fitted_labels(model)
+    predicted = evaluation.predict_priority(spark, small_dir).collect()
+    assert len(predicted) == report["test_rows"]
+    assert all(labels[int(r["prediction"])] == r["predicted_priority"] for r in predicted)
+    by_class = {r["label"]: r for r in evaluation.per_class_precision_recall(spark, small_dir).collect()}
+    by_language = evaluation.critical_recall_by_language(spark, small_dir).collect()
+    assert sum(r["rows"] for r in by_language) == report["test_rows"]
+    assert sum(r["critical_rows"] for r in by_language) == by_class["CRITICAL"]["support"]
+    agreement = {r["priority"]: r for r in evaluation.stream_label_agreement(spark, small_dir).collect()}
+    assert set(agreement) == set(PRIORITIES)
+    assert all(r["agreement"] == r["agreed"] / r["rows"] for r in agreement.values())
+
+
+def test_retraining_from_csv_gives_the_same_model(trained, spark, small_dir, scratch):
+    again = training.retrain_from_csv_export(spark, small_dir, os.path.join(scratch, "csv")).first()
+    assert again == trained[0]
+
+
+def test_equal_classes_find_more_critical_messages(trained, spark, small_dir):
+    rows = {(r["model"], r["label"]): r for r in evaluation.recall_with_equal_classes(spark, small_dir).collect()}
+    assert len(rows) == 2 * len(PRIORITIES)
+    assert rows["equal_classes", "CRITICAL"]["recall"] > rows["production", "CRITICAL"]["recall"]
+
+
+def test_class_weights_and_row_bound(spark):
+    rows = spark.range(4000).select(F.col("id").alias("message_id"),
+                                    F.when(F.col("id") < 400, "CRITICAL").otherwise("LOW").alias("label"))
+    sums = clf.with_class_weights(rows).groupBy("label").agg(F.sum("_weight").alias("w")).collect()
+    assert [r["w"] for r in sums] == [pytest.approx(2000.0)] * 2
+    drawn = clf.bounded_sample(rows, 4000, 1000)
+    assert 850 < drawn.count() < 1150
+    assert drawn.exceptAll(clf.bounded_sample(rows.repartition(7), 4000, 1000)).count() == 0
+    assert clf.bounded_sample(rows, 4000, 4000) is rows

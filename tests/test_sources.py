@@ -113,3 +113,13 @@ def test_json_lines_must_be_one_object_with_text_in_text_fields(spark):
     assert [rows[i]["_is_object"] for i in range(6)] == [False, False, False, True, True, True]
     assert [rows[i]["corrupt_record"] is None for i in range(6)] == [False] * 5 + [True]
     assert rows[3]["unit_id"] is None and rows[4]["gps_lat"] is None and rows[5]["message_text"] == "a"
+
+
+def test_rejected_lines_by_reason(spark, scratch):
+    from triage.plans import inbound
+    # Made-up intake lines, two of them damaged.
+    lines = [("a", '{"message_id": 1, "message_text": "fine"}'), ("a", '{"message_id": 2}'), ("b", "<html>"), ("b", "{cut"), ("c", "")]
+    spark.createDataFrame([(name, None, line) for name, line in lines],
+                          "file_name string, arrival_ts timestamp, line string").write.parquet(f"{scratch}/inbound_json.parquet")
+    rows = inbound.rejects_by_reason(spark, scratch).collect()
+    assert sorted(map(tuple, rows)) == [("missing_text", 1, 1), ("unparseable", 2, 1)]

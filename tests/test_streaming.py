@@ -140,6 +140,29 @@ def test_line_stream_routes_alerts_and_rejects(spark, model, scratch):
     assert scored == {1, 2}
 
 
+def test_unreadable_lines_keep_their_text(spark, model, scratch):
+    intake = _land(os.path.join(scratch, "landing"))
+    # Made-up damage: a cut-off object, and a position of the wrong type in a readable one.
+    cut, odd = '{"message_id": 70, "message_text": "cut of', '{"message_id": 71, "gps_lat": "north", "message_text": "All quiet"}'
+    with open(os.path.join(intake, "f05.json"), "w", encoding="utf-8") as f:
+        f.write(f"{cut}\n{odd}\n")
+    outputs = live.AlertOutputs(os.path.join(scratch, "out"))
+    live.run_alert_stream(spark, model, intake, outputs)
+    rejects = {(r["message_id"], r["reason"], r["line"]) for r in live.read_rejects(spark, outputs).collect()}
+    assert rejects == {(3, "missing_text", None), (None, "unparseable", cut)}
+    assert 71 in {r["message_id"] for r in live.read_scored(spark, outputs).collect()}
+
+
+def test_alert_precision_by_sender(spark):
+    from triage.plans import live as live_jobs
+    alerts = spark.createDataFrame([(1, "a-1"), (1, "a-1"), (2, " A-1 "), (3, "b-2"), (4, "b-2")], "message_id long, unit_id string")
+    landed = spark.createDataFrame([(1, 5, "f2", "LOW"), (1, 4, "f1", "critical "), (2, 1, "f1", None), (3, 1, "f1", "CRITICAL"),
+                                    (9, 1, "f1", "CRITICAL")], "message_id long, arrival_ts long, file_name string, priority string")
+    units = spark.createDataFrame([("A-1",), ("B-2",)], "unit_id string")
+    rows = live_jobs.alert_precision_by_unit(alerts, landed, units).collect()
+    assert sorted(map(tuple, rows)) == [("A-1", 2, 1, 0.5), ("B-2", 2, 1, 0.5)]
+
+
 def test_plain_stream_read_keeps_live_fields(spark, scratch):
     from triage.plans import live as live_jobs
     intake = _land(os.path.join(scratch, "landing"))

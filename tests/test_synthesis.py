@@ -89,7 +89,7 @@ def test_export_writes_all_outputs(spark, small_dir, scratch):
     out = os.path.join(scratch, "synthetic")
     table = synthesis.synthesize_training_messages(spark, small_dir, 2500, out)
     assert table.count() == 2500 and "is_second_language" not in table.columns
-    for sub in ("training_csv", "stream_ndjson", "sample_csv"):
+    for sub in ("training_csv", "stream_ndjson", "sample_csv", "second_language_share_csv"):
         assert any(f.startswith("part-") for f in os.listdir(os.path.join(out, sub)))
     from triage.schemas import WIRE_MESSAGE
     from triage.sources.files import read_csv, read_ndjson

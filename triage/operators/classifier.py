@@ -23,13 +23,14 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from triage.functions.keyed import keyed_hash
+from triage.functions.keyed import keyed_hash, keyed_uniform
 from triage.functions.text import canonical_label, is_known_label
 from triage.operators import features
 
 TEXT = "message_text"
 LABEL = "label"
 LABEL_INDEX = "_label_index"
+WEIGHT = "_weight"
 PREDICTION = "prediction"
 PREDICTED = "predicted_priority"
 PROBABILITY = "_probability"
@@ -42,9 +43,12 @@ class ForestSettings:
     num_trees: int = 30
     max_depth: int = 8
     seed: int = 42
+    # Weigh rows so that every class counts the same, however rare it is.
+    equal_classes: bool = False
 
     def tag(self) -> str:
-        return f"f{self.num_features}-t{self.num_trees}-d{self.max_depth}-s{self.seed}"
+        weighting = "-equal" if self.equal_classes else ""
+        return f"f{self.num_features}-t{self.num_trees}-d{self.max_depth}-s{self.seed}{weighting}"
 
     def aggregation_mb(self) -> int:
         """Per-task memory for split statistics, shrinking as the feature space widens.
@@ -57,6 +61,7 @@ class ForestSettings:
 
 
 DEFAULT_SETTINGS = ForestSettings()
+EQUAL_CLASS_SETTINGS = ForestSettings(equal_classes=True)
 
 SPLIT_SEED = 42
 SPLIT_SALT = "split"
@@ -109,6 +114,8 @@ def build_pipeline(settings: ForestSettings = DEFAULT_SETTINGS, text_col: str =
         probabilityCol=PROBABILITY, rawPredictionCol="_raw_prediction",
         numTrees=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed,
         maxMemoryInMB=settings.aggregation_mb())
+    if settings.equal_classes:
+        forest.setWeightCol(WEIGHT)
     return Pipeline(stages=[
         features.tokenizer(text_col, "_words"),
         features.stop_words_remover("_words", "_filtered"),
@@ -130,9 +137,10 @@ def training_partitions(rows: int, num_features: int, partitions: int | None = N
     """Partitions for a fit, with each partition's binned rows within budget.
 
     The forest draws its samples per partition, so the count depends on the
-    data alone: the same rows give the same model on any cluster. It grows with rows x features, so wide feature spaces or large
-    tables split into more, smaller cached blocks that can spill instead of
-    exhausting executor memory.
+    data alone: the same rows give the same model on any cluster. It grows
+    with rows x features, so wide feature spaces or large tables split into
+    more, smaller cached blocks that can spill instead of exhausting executor
+    memory.
     """
     if partitions:
         return partitions
@@ -140,17 +148,46 @@ def training_partitions(rows: int, num_features: int, partitions: int | None = N
     return max(FEWEST_PARTITIONS, by_size)
 
 
+# A fit uses about this many labelled rows at most.
+MOST_FITTED_ROWS = 2_000_000
+
+
+def bounded_sample(rows: DataFrame, count: int, most: int, key: str = "message_id") -> DataFrame:
+    """About ``most`` of ``count`` rows, drawn by a hash of their key; all of them if they are no more."""
+    if count <= most:
+        return rows
+    return rows.where(keyed_uniform(key, "fitted") < most / count)
+
+
+def with_class_weights(rows: DataFrame) -> DataFrame:
+    """Add a weight per row, with which each label adds up to the same total."""
+    counts = {r[LABEL]: r["count"] for r in rows.groupBy(LABEL).count().collect()}
+    total = sum(counts.values())
+    weight = F.lit(None).cast("double")
+    for label, count in counts.items():
+        weight = F.when(F.col(LABEL) == F.lit(label), F.lit(total / (len(counts) * count))).otherwise(weight)
+    return rows.withColumn(WEIGHT, weight)
+
+
 def fit_classifier(train: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS,
-                   partitions: int | None = None, key: str = "message_id") -> PipelineModel:
+                   partitions: int | None = None, key: str = "message_id",
+                   max_rows: int = MOST_FITTED_ROWS) -> PipelineModel:
     """Fit the pipeline on cleaned training rows and append the label decoder.
 
+    The forest stores every feature of every row it is fitted on, so of larger
+    tables a keyed sample of about ``max_rows`` rows is used.
+
     The training rows are hash-partitioned by key into a count that depends
     only on the row count and feature space (so the same rows
     give the same model), sorted inside each partition, and persisted for
     the fit: the IDF, the label indexer and every tree level read them again.
     """
     subset = train.select(key, TEXT, LABEL)
-    n = training_partitions(subset.count(), settings.num_features, partitions)
+    count = subset.count()
+    n = training_partitions(min(count, max_rows), settings.num_features, partitions)
+    subset = bounded_sample(subset, count, max_rows, key)
+    if settings.equal_classes:
+        subset = with_class_weights(subset)
     rows = (subset.repartition(n, key)
                   .sortWithinPartitions(key)
                   .persist(StorageLevel.MEMORY_AND_DISK))

@@ -9,9 +9,10 @@ position. Only the range shuffle moves data.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
+from triage.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -20,16 +21,16 @@ def with_positions(df: DataFrame, order_cols: list[str], position: str = "positi
     """Add ``position`` (1..n) in ascending order of ``order_cols`` and sort by it.
 
     Rows that tie on every key may take their positions in any order among
-    themselves. The sorted rows are persisted while positions are assigned.
+    themselves. The sorted rows are checkpointed to the shared folder, so that
+    counting them and placing them see the same partitions.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order_cols)
-                 .sortWithinPartitions(*order_cols)
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order_cols) if partitions else df.repartitionByRange(*order_cols)
+    ordered = (ranged.sortWithinPartitions(*order_cols)
                  .withColumn("_row_id", F.monotonically_increasing_id())
                  .withColumn("_part", F.shiftright(F.col("_row_id"), _LOCAL_BITS))
                  .withColumn("_local", F.col("_row_id") - F.shiftleft(F.col("_part"), _LOCAL_BITS))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+                 .checkpoint())
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",

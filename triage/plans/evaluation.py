@@ -57,6 +57,20 @@ def per_class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.precision_recall(models.scored_held_out(spark, data_dir))
 
 
+def recall_with_equal_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per priority of the production model and of one that weighs classes equally.
+
+    Critical messages are rare, and the production model misses many of them.
+    The second one shows what equal weights gain and cost in false alarms.
+    """
+    reports = []
+    for name, settings in (("production", clf.DEFAULT_SETTINGS), ("equal_classes", clf.EQUAL_CLASS_SETTINGS)):
+        model = models.priority_model(spark, data_dir, settings=settings)
+        report = ev.precision_recall(models.scored_held_out(spark, data_dir, model))
+        reports.append(report.select(F.lit(name).alias("model"), "*"))
+    return reports[0].unionByName(reports[1])
+
+
 def critical_recall_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and critical recall for English and second-language held-out messages."""
     scored = models.scored_held_out(spark, data_dir).withColumn(

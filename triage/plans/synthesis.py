@@ -6,8 +6,7 @@ The number of rows ``n`` is a parameter: generation is one projection over
 
 from __future__ import annotations
 
-import logging
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from triage.operators import synthesis as syn
@@ -18,8 +17,6 @@ from triage.session import use_utc
 from triage.sources.files import write_csv, write_ndjson
 from triage.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 SAMPLE_ROWS = 1000
 WEIGHT_TOLERANCE = 1e-9
 
@@ -72,21 +69,25 @@ def synthesize_training_messages(spark: SparkSession, data_dir: str, n: int,
     """Generate ``n`` labelled messages and export them for training and streaming.
 
     Writes the table as headed CSV and as NDJSON, both sorted by send time
-    then message id, and the earliest 1,000 rows as a sample CSV, all under
-    ``out_dir`` (replacing earlier output). Logs the second-language share
-    and returns the generated table.
+    then message id, the earliest 1,000 rows as a sample CSV and the share of
+    second-language rows as a one-row CSV, all under ``out_dir`` (replacing
+    earlier output). Returns the generated table.
     """
     target = out_dir or output_location(spark, data_dir, f"synthetic-{n}")
-    table = synthesized_table(spark, data_dir, n)
-    export = drop_helper_columns(table.drop("template_id").withColumnRenamed("is_second_language", "_is_second_language"))
-    ordered = export.orderBy("timestamp", "message_id")
-    write_csv(ordered, f"{target}/training_csv")
-    write_ndjson(ordered, f"{target}/stream_ndjson")
-    write_csv(earliest(export, ["timestamp", "message_id"], SAMPLE_ROWS).drop("position").coalesce(1),
-              f"{target}/sample_csv")
-    share = flag_share(table, "is_second_language").first()
-    log.info("second-language rows: %s of %s (%.2f%%)", share["n"], share["total"], (share["share"] or 0) * 100)
-    return export
+    table = (synthesized_table(spark, data_dir, n).drop("template_id")
+             .withColumnRenamed("is_second_language", "_is_second_language"))
+    # Generated and sorted once for all outputs.
+    ordered = table.orderBy("timestamp", "message_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        export = drop_helper_columns(ordered)
+        write_csv(export, f"{target}/training_csv")
+        write_ndjson(export, f"{target}/stream_ndjson")
+        write_csv(earliest(export, ["timestamp", "message_id"], SAMPLE_ROWS).drop("position").coalesce(1),
+                  f"{target}/sample_csv")
+        write_csv(flag_share(ordered, "_is_second_language"), f"{target}/second_language_share_csv")
+    finally:
+        ordered.unpersist()
+    return drop_helper_columns(table)
 
 
 def draw_sender_and_priority(spark: SparkSession, data_dir: str, n: int) -> DataFrame:

@@ -45,6 +45,7 @@ OUTCOME_ALERT = "alert"
 OUTCOME_REJECT = "reject"
 OUTCOME_SCORED = "scored"
 REASON_MISSING_TEXT = "missing_text"
+REASON_UNPARSEABLE = "unparseable"
 
 ROUTED_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -101,13 +102,16 @@ def read_landed_stream(spark: SparkSession, intake_dir: str, max_files: int | No
                        schema: T.StructType = LIVE_FIELDS_WITH_ID, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Newly landing JSON files under a declared schema, with ``file_name``.
 
-    Keys outside the schema are not read. Files are admitted oldest first;
+    Keys outside the schema are not read. A line that doesn't fit the schema is
+    kept as it is in ``line``. Files are admitted oldest first;
     ``max_files`` caps the files admitted per micro-batch (default: all new
     files). Consumed files are tracked in the query's checkpoint, so a file
     is consumed once even if it is listed again. Files more than
     ``max_file_age`` older than the newest one are ignored.
     """
-    reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE").option("maxFileAge", max_file_age)
+    with_line = T.StructType(schema.fields + [T.StructField("line", T.StringType())])
+    reader = (spark.readStream.schema(with_line).option("mode", "PERMISSIVE")
+              .option("columnNameOfCorruptRecord", "line").option("maxFileAge", max_file_age))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return (reader.json(intake_dir)
@@ -120,13 +124,18 @@ def scored_messages(model: PipelineModel, stream: DataFrame, level: str = "CRITI
 
     The model is applied to the streaming plan once, when the query starts;
     micro-batches only execute it. Rows without text are rejects (they get
-    no prediction); rows predicted at ``level`` are alerts.
+    no prediction); rows predicted at ``level`` are alerts. A reject of which
+    no field could be read is unparseable.
     """
     scored = clf.score(model, stream)
+    unread = F.col("line").isNotNull()
+    for field in LIVE_FIELDS_WITH_ID.fieldNames():
+        unread = unread & F.col(field).isNull()
+    reason = F.when(unread, F.lit(REASON_UNPARSEABLE)).otherwise(F.lit(REASON_MISSING_TEXT))
     outcome = (F.when(F.col("message_text").isNull(), F.lit(OUTCOME_REJECT))
                .when(F.col("predicted_priority") == F.lit(level), F.lit(OUTCOME_ALERT))
                .otherwise(F.lit(OUTCOME_SCORED)))
-    return (scored.withColumn("reason", F.when(F.col("message_text").isNull(), F.lit(REASON_MISSING_TEXT)))
+    return (scored.withColumn("reason", F.when(F.col("message_text").isNull(), reason))
                   .withColumn("outcome", outcome))
 
 

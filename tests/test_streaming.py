@@ -77,6 +77,9 @@ def test_one_file_per_batch_in_arrival_order(spark, model, scratch):
         assert r["batch_id"] == by_file[r["file_name"]]
     live.run_alert_stream(spark, model, intake, outputs, max_files=1)
     assert live.read_intake(spark, outputs).count() == len(FILES)
+    unscored = live.AlertOutputs(os.path.join(scratch, "unscored"))
+    live.run_intake_log(spark, intake, unscored, max_files=1)
+    assert sorted((r["batch_id"], r["file_name"], r["rows"]) for r in live.read_intake(spark, unscored).collect()) == intake_log
 
 
 def test_restart_after_crash_is_exactly_once(spark, model, scratch):

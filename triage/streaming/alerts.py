@@ -44,6 +44,7 @@ log = logging.getLogger(__name__)
 OUTCOME_ALERT = "alert"
 OUTCOME_REJECT = "reject"
 OUTCOME_SCORED = "scored"
+OUTCOME_LANDED = "landed"
 REASON_MISSING_TEXT = "missing_text"
 REASON_UNPARSEABLE = "unparseable"
 
@@ -268,6 +269,13 @@ def run_alert_stream(spark: SparkSession, model: PipelineModel, intake_dir: str,
     query.awaitTermination()
 
 
+def run_intake_log(spark: SparkSession, intake_dir: str, outputs: AlertOutputs, max_files: int | None = None) -> None:
+    """Record which batch takes in which file, for every file present now, without scoring any row."""
+    rows = read_landed_stream(spark, intake_dir, max_files).select(
+        "message_id", "file_name", "arrival_ts", F.lit(OUTCOME_LANDED).alias("outcome"))
+    _start(rows, outputs, AlertBatchWriter(outputs), available_now=True, processing_time=None).awaitTermination()
+
+
 def read_outcome(spark: SparkSession, outputs: AlertOutputs, outcome: str) -> DataFrame:
     """Rows of one outcome across all batches (empty when none was written)."""
     try:

@@ -112,7 +112,7 @@ def _is_named_aside(attributes: str, marked: bool) -> bool:
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
-    """The blocks of the contiguous run with the highest total score, one per line.
+    """The blocks of the contiguous run with the highest total score, with an empty line between them.
 
     Words score by the kind of block they stand in, or as link text; tags
     inside a block score against it. One pass finds the best run: it starts
@@ -127,7 +127,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
                   + block.link_words * weights.get("a", DEFAULT_LINK) + block.tags * TAG)
         if total > best:
             best, best_run = total, (start, i + 1)
-    return "\n".join(b.text for b in blocks[slice(*best_run)])
+    return "\n\n".join(b.text for b in blocks[slice(*best_run)])
 
 
 def learn_weights(pages: DataFrame, sample: int = 2000, key: str = "page_id", page: str = "html") -> dict[str, float]:

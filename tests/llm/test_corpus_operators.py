@@ -82,12 +82,12 @@ def test_benchmark_text_with_other_names_and_numbers(spark):
     item = "On Monday our Alice has 5 apples and gives Bob 20 apples. How many apples are left to her Alice after 3 days?"
     other = item.replace("Alice", "Carol").replace("Bob", "Dan").replace("20", "31")
     texts = ["Intro text. " + item, other, item.upper(), other.replace("Carol after", "Eve after"),
-             " ".join(item.split()[:9]), None, "", item + " " + item, "apples " * 50]
+             " ".join(item.split()[:9]), None, "", item + " " + item, "apples " * 50, item.lower().replace("20", "31")]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
     found = {r["doc_id"]: r["reworded"] for r in find_benchmark_text(docs, benchmark).collect()}
     # Document 3 gives Alice two names, document 4 holds too little of the question.
-    assert found == {0: False, 1: True, 7: False}
+    assert found == {0: False, 1: True, 2: False, 7: False, 9: True}
     assert find_benchmark_text(docs, benchmark.limit(0)).count() == 0
 
 

@@ -23,7 +23,7 @@ UNITS = frozenset((
     "mg", "g", "kg", "gram", "grams", "ton", "tons", "ounce", "ounces", "pound", "pounds", "ml", "l", "liter", "liters",
     "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months",
     "year", "years", "dollar", "dollars", "cent", "cents", "euro", "euros", "percent", "degrees", "mph"))
-WINDOW_SCHEMA = "id bigint, position bigint, window bigint, slots array<string>"
+WINDOW_SCHEMA = "id bigint, position bigint, window bigint, words array<string>, slots array<int>"
 
 # What a byte is: white space, a mark, a digit, or a letter, to which all bytes beyond ASCII count.
 SPACE, MARK, DIGIT, LETTER, CAPITAL = range(5)
@@ -36,7 +36,9 @@ SENTENCE_END = np.isin(np.arange(256), list(b".!?:\x00"))
 _random = np.random.default_rng(11)
 BYTE_VALUE = _random.integers(1, 1 << 63, size=256, dtype=np.uint64)
 BYTE_VALUE[ord("A"):ord("Z") + 1] = BYTE_VALUE[ord("a"):ord("z") + 1]
-NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = _random.integers(1, 1 << 63, size=3, dtype=np.uint64)
+# What a word can be replaced as, and the placeholders of these.
+PLAIN, NUMBER, UNIT, NAME = range(4)
+PLACEHOLDERS = np.append(np.uint64(0), _random.integers(1, 1 << 63, size=3, dtype=np.uint64))
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,47 +57,56 @@ def word_hashes(content: np.ndarray, letters: np.ndarray, starts: np.ndarray) ->
     return np.add.reduceat(BYTE_VALUE[folded[letters]] * powers[place], starts)
 
 
-def _hashes_of(words: frozenset[str]) -> np.ndarray:
-    content = np.frombuffer(" ".join(sorted(words)).encode(), dtype=np.uint8)
-    return np.unique(template_tokens(content, plain=True)[0])
-
-
-def template_tokens(content: np.ndarray, plain: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A text's words as hashes, with placeholders, and where each word begins and ends.
+def text_tokens(content: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A text's words as hashes, where each begins and ends, and whether it may be a name.
 
-    Numbers become one placeholder, units after a number another, and
-    capitalised words inside a sentence a third; ``plain`` leaves them as they
-    are. Marks in and around words are dropped, and so are words of marks alone.
+    Names are capitalised words inside a sentence. Marks in and around words are
+    dropped, and so are words of marks alone.
     """
     kind = KIND[content]
     letters = np.flatnonzero(kind >= DIGIT)
     if not len(letters):
         nothing = np.empty(0, dtype=np.int64)
-        return nothing.astype(np.uint64), nothing.astype(bool), nothing, nothing
+        return nothing.astype(np.uint64), nothing, nothing, nothing.astype(bool)
     word = np.cumsum(kind == SPACE)[letters]
     starts = np.flatnonzero(np.diff(word, prepend=-1))
-    tokens = word_hashes(content, letters, starts)
     first = letters[starts]
     last = letters[np.append(starts[1:], len(letters)) - 1]
-    if plain:
-        return tokens, np.zeros(len(tokens), dtype=bool), first, last + 1
     kind = kind[letters]
-    lengths = np.diff(starts, append=len(letters))
-    number = (np.add.reduceat(kind == DIGIT, starts, dtype=np.int64) == lengths) | np.isin(tokens, NUMBER_HASHES)
-    unit = np.append(False, number[:-1])
-    unit[unit] = np.isin(tokens[unit], UNIT_HASHES)
     ends = np.cumsum(SENTENCE_END[content])
     opens = np.append(True, ends[first[1:]] > ends[last[:-1]])
-    name = ((kind[starts] == CAPITAL) & ~opens & (lengths > 1)
+    name = ((kind[starts] == CAPITAL) & ~opens & (np.diff(starts, append=len(letters)) > 1)
             & (np.add.reduceat(kind != LETTER, starts, dtype=np.int64) == 1))
-    for slot, value in ((name, NAME_SLOT), (unit, UNIT_SLOT), (number, NUMBER_SLOT)):
-        tokens[slot] = value
-    return tokens, number | unit | name, first, last + 1
+    return word_hashes(content, letters, starts), first, last + 1, name
+
+
+def _hashes_of(words: frozenset[str]) -> np.ndarray:
+    return np.unique(text_tokens(np.frombuffer(" ".join(sorted(words)).encode(), dtype=np.uint8))[0])
 
 
 NUMBER_HASHES, UNIT_HASHES = _hashes_of(NUMBER_WORDS), _hashes_of(UNITS)
 
 
+def slot_kinds(content: np.ndarray, tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               name: np.ndarray) -> np.ndarray:
+    """Whether each word is a number, a unit after a number, a name, or plain."""
+    digits, others = (np.append(0, np.cumsum(found)) for found in (KIND[content] == DIGIT, KIND[content] > DIGIT))
+    number = (((digits[ends] > digits[starts]) & (others[ends] == others[starts])) | np.isin(tokens, NUMBER_HASHES))
+    unit = np.append(False, number[:-1])[:len(tokens)]
+    unit[unit] = np.isin(tokens[unit], UNIT_HASHES)
+    return np.select([number, unit, name], [NUMBER, UNIT, NAME], PLAIN)
+
+
+def spellings(tokens: np.ndarray, slots: np.ndarray) -> list[np.ndarray]:
+    """The words with placeholders for all that can be replaced, for numbers and units only, and for nothing.
+
+    Names are known by their capital. A copy in lower or upper case has none,
+    and is found by the names themselves.
+    """
+    return [np.where(slots == PLAIN, tokens, PLACEHOLDERS[slots]),
+            np.where((slots == PLAIN) | (slots == NAME), tokens, PLACEHOLDERS[slots]), tokens]
+
+
 def window_hashes(tokens: np.ndarray) -> np.ndarray:
     """One 64-bit hash for every ``WINDOW`` tokens in a row."""
     n = max(0, len(tokens) - WINDOW + 1)
@@ -117,9 +128,10 @@ def _grouped(contents: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def template_windows(texts: DataFrame, key: str, text: str, wanted=None) -> DataFrame:
-    """``id, position, window, slots`` for the windows of each text, with the words in their placeholders.
+    """``id, position, window, words, slots`` for the windows of each text in each of its ``spellings``.
 
-    ``wanted``, a broadcast array of bits, leaves out windows whose leading
+    ``words`` are those of the window in lower case, and ``slots`` what each can
+    be replaced as. A window that two spellings share is listed once. ``wanted``, a broadcast array of bits, leaves out windows whose leading
     hash bits no benchmark window has.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,19 +139,26 @@ def template_windows(texts: DataFrame, key: str, text: str, wanted=None) -> Data
             rows, ids = [], batch["id"].tolist()
             for before, texts in _grouped(batch["content"].tolist()):
                 joined = b"\0".join(texts)
-                tokens, is_slot, starts, ends = template_tokens(np.frombuffer(joined, dtype=np.uint8))
+                content = np.frombuffer(joined, dtype=np.uint8)
+                tokens, starts, ends, name = text_tokens(content)
+                slots = slot_kinds(content, tokens, starts, ends, name)
                 bounds = np.cumsum([0] + [len(text) + 1 for text in texts])
                 owner = np.searchsorted(bounds, starts, side="right") - 1
-                windows = window_hashes(tokens)
-                wanted_here = owner[:len(windows)] == owner[WINDOW - 1:]
-                if wanted is not None:
-                    lead = (windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                    wanted_here &= (wanted.value[lead >> 3] >> (lead & 7).astype(np.uint8) & 1).astype(bool)
-                for at in np.flatnonzero(wanted_here).tolist():
-                    slots = [joined[starts[k]:ends[k]].decode("utf-8", "replace").lower()
-                             for k in range(at, at + WINDOW) if is_slot[k]]
-                    rows.append((ids[before + owner[at]], at, windows[at].astype(np.int64), slots))
-            yield pd.DataFrame(rows, columns=["id", "position", "window", "slots"]).astype({"id": "Int64"})
+                listed = []
+                for windows in map(window_hashes, spellings(tokens, slots)):
+                    wanted_here = owner[:len(windows)] == owner[WINDOW - 1:]
+                    for earlier in listed:
+                        wanted_here &= windows != earlier
+                    listed.append(windows)
+                    if wanted is not None:
+                        lead = (windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                        wanted_here &= (wanted.value[lead >> 3] >> (lead & 7).astype(np.uint8) & 1).astype(bool)
+                    for at in np.flatnonzero(wanted_here).tolist():
+                        words = [joined[starts[k]:ends[k]].decode("utf-8", "replace").lower()
+                                 for k in range(at, at + WINDOW)]
+                        rows.append((ids[before + owner[at]], at, windows[at].astype(np.int64), words,
+                                     slots[at:at + WINDOW].tolist()))
+            yield pd.DataFrame(rows, columns=["id", "position", "window", "words", "slots"]).astype({"id": "Int64"})
 
     return (texts.select(F.col(key).cast("long").alias("id"), text_or_empty(text).cast("binary").alias("content"))
             .mapInPandas(cut, WINDOW_SCHEMA))
@@ -157,32 +176,48 @@ def _leading_bits(windows: DataFrame) -> np.ndarray:
     return bits
 
 
+def longest_match(windows: list[tuple[int, list[tuple[int, str, str]]]]) -> tuple[int, bool]:
+    """How many windows match, none if they replace a word inconsistently, and whether they replace any.
+
+    Each window has its position and, for what can be replaced in it, the kind,
+    the item's word and the text's.
+    """
+    pairs = {(old, new) for _, replaced in windows for _, old, new in replaced}
+    if len(pairs) > len({old for old, _ in pairs}):
+        return 0, False
+    return len({at for at, _ in windows}), any(old != new for old, new in pairs)
+
+
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                         item: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row per document and benchmark item found in it.
 
-    Texts are compared as templates, in which numbers, units and names are
-    placeholders, by windows of eight tokens. An item is found where 13 tokens
-    in a row match, or all of a shorter item but its first token, and where the
-    words in its placeholders were replaced consistently: each value by the
-    same one throughout. ``matched_tokens`` is the longest match and
-    ``reworded`` tells whether every match has other values than the item.
+    Texts are compared by windows of eight tokens, regardless of case, and as
+    templates in which numbers, units and names are placeholders. An item is
+    found where 13 tokens in a row match, or all of a shorter item but its first
+    token, and where the words in placeholders were replaced consistently: each
+    by the same one throughout.
+    ``matched_tokens`` is the longest match and ``reworded`` tells whether every
+    match has other values than the item.
 
     Items under eight tokens are too short to tell from chance and are never found. Null
     texts hold nothing. Rows that repeat a key count as one document.
     """
     known = template_windows(benchmark, item, item_text).select(
-        F.col("id").alias("item"), F.col("position").alias("item_position"), "window", F.col("slots").alias("item_slots"))
+        F.col("id").alias("item"), F.col("position").alias("item_position"), "window",
+        F.col("words").alias("item_words"), F.col("slots").alias("item_slots"))
     wanted = docs.sparkSession.sparkContext.broadcast(_leading_bits(known))
-    lengths = known.groupBy("item").agg(F.count("*").alias("windows"))
-    found = template_windows(docs, key, text, wanted).join(known.hint("merge"), "window")
+    lengths = known.groupBy("item").agg(F.countDistinct("item_position").alias("windows"))
+    found = template_windows(docs, key, text, wanted).drop("slots").join(known.hint("merge"), "window")
+    replaced = F.filter(F.arrays_zip("item_slots", "item_words", "words"), lambda w: w["item_slots"] != PLAIN)
     # Windows of one occurrence keep their distance, so these groups are no longer than an item.
     runs = (found.groupBy("id", "item", (F.col("position") - F.col("item_position")).alias("shift"))
-            .agg(F.countDistinct("position").alias("matched"),
-                 F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots")))).alias("replaced")))
-    consistent = F.size("replaced") == F.size(F.array_distinct(F.col("replaced.item_slots")))
+            .agg(F.collect_set(F.struct("position", replaced.alias("replaced"))).alias("found")))
     needed = F.least(F.lit(MATCHED_TOKENS - WINDOW + 1), F.greatest(F.col("windows") - 1, F.lit(1)))
-    return (runs.join(lengths, "item").where(consistent & (F.col("matched") >= needed))
+    longest = F.udf(lambda windows: longest_match(windows), "matched int, reworded boolean")
+    return (runs.join(lengths, "item").where(F.size("found") >= needed)
+            .select("id", "item", needed.alias("needed"), longest("found").alias("match"))
+            .where(F.col("match.matched") >= F.col("needed"))
             .groupBy(F.col("id").alias(key), F.col("item").alias(item))
-            .agg((F.max("matched") + WINDOW - 1).alias("matched_tokens"),
-                 F.min(F.exists("replaced", lambda r: r["item_slots"] != r["slots"])).alias("reworded")))
+            .agg((F.max("match.matched") + WINDOW - 1).cast("long").alias("matched_tokens"),
+                 F.min("match.reworded").alias("reworded")))

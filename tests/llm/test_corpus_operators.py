@@ -86,11 +86,26 @@ def test_benchmark_text_with_other_names_and_numbers(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
     found = {r["doc_id"]: r["reworded"] for r in find_benchmark_text(docs, benchmark).collect()}
-    # Document 3 gives Alice two names, document 4 holds too little of the question.
-    assert found == {0: False, 1: True, 2: False, 7: False, 9: True}
+    # Document 3 gives Alice two names, but 13 tokens in a row have only one. Document 4 holds too little of the question.
+    assert found == {0: False, 1: True, 2: False, 3: True, 7: False, 9: True}
     assert find_benchmark_text(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_text_replaced_in_part_or_without_pattern(spark):
+    roles = "We put 2 red balls into each of the bags and then carry 2 bags up to the old house"
+    names = "So then Alice saw Bob before Alice met Bob and our Alice told Bob that Alice owed Bob much"
+    mixed = names
+    for name in ("Carol", "Eve", "Grace", "Heidi"):
+        mixed = mixed.replace("Alice", name, 1)
+    texts = [roles.replace("2 red", "3 red").replace("2 bags", "5 bags"), roles.replace("2 red", "3 red"),
+             names.replace("Alice", "Carol"), mixed]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, roles), (2, names)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_benchmark_text(docs, benchmark).collect()}
+    # The last text gives Alice another name each time.
+    assert found == {(0, 1), (1, 1), (2, 2)}
+
+
 def test_near_duplicates_equal_pairwise_comparison(spark):
     rng = random.Random(5)
     base = [" ".join(rng.choices("alpha beta gamma delta eps zeta".split(), k=60)) for _ in range(15)]

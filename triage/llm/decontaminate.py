@@ -177,15 +177,30 @@ def _leading_bits(windows: DataFrame) -> np.ndarray:
 
 
 def longest_match(windows: list[tuple[int, list[tuple[int, str, str]]]]) -> tuple[int, bool]:
-    """How many windows match, none if they replace a word inconsistently, and whether they replace any.
+    """The most windows that follow each other and replace words consistently, and whether they replace any.
 
     Each window has its position and, for what can be replaced in it, the kind,
-    the item's word and the text's.
+    the item's word and the text's. A name or unit must be replaced by the same
+    word throughout. Numbers may not: equal ones can mean different things.
     """
-    pairs = {(old, new) for _, replaced in windows for _, old, new in replaced}
-    if len(pairs) > len({old for old, _ in pairs}):
-        return 0, False
-    return len({at for at, _ in windows}), any(old != new for old, new in pairs)
+    windows = sorted(windows)
+    places = {at: n for n, at in enumerate(sorted({at for at, _ in windows}))}
+    seen: dict[str, dict[str, int]] = {}  # the last window in which a word stood for another
+    start, best = 0, (0, False)
+    changed_last = -1
+    for i, (at, replaced) in enumerate(windows):
+        for kind, old, new in replaced:
+            if old != new:
+                changed_last = i
+            if kind != NUMBER:
+                others = seen.setdefault(old, {})
+                others[new] = i
+                start = max([start, *(last + 1 for other, last in others.items() if other != new)])
+        if start <= i:
+            length = places[at] - places[windows[start][0]] + 1
+            if length > best[0]:
+                best = (length, changed_last >= start)
+    return best
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -195,8 +210,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, key: str = "doc_i
     Texts are compared by windows of eight tokens, regardless of case, and as
     templates in which numbers, units and names are placeholders. An item is
     found where 13 tokens in a row match, or all of a shorter item but its first
-    token, and where the words in placeholders were replaced consistently: each
-    by the same one throughout.
+    token, if names and units in them were replaced consistently: each by the
+    same one throughout. What stands around those tokens does not matter.
     ``matched_tokens`` is the longest match and ``reworded`` tells whether every
     match has other values than the item.
 

@@ -28,13 +28,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPAN_SCHEMA = "n_assign bigint, n_access bigint, n_hex bigint, n_random bigint, base_sha256 string, spans string"
 
 
-def is_identifier(run: str) -> bool:
-    """True for a UUID, a file-like or dotted name, a number, or words and numbers joined by marks."""
-    if UUID.fullmatch(run):
-        return True
-    return all(part.isalpha() or part.isdigit() or not part for part in re.split(r"[+/_=.-]", run))
-
-
 def is_digest(run: str) -> bool:
     """True for a hexadecimal run as long as those of common hash functions."""
     return len(run) in DIGEST_SIZES and re.fullmatch(r"[0-9a-fA-F]+", run) is not None
@@ -48,13 +41,27 @@ class SecretFinder:
 
         table = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+        self.pieces = table.keys()
         self.max_chars_per_token = max_chars_per_token
         self.known_digests = known_digests
 
+    def compresses_badly(self, run: str) -> bool:
+        return len(run) <= self.max_chars_per_token * len(self.encoding.encode_ordinary(run))
+
+    def is_word(self, part: str) -> bool:
+        """True for letters that are one token or compress as words do."""
+        return part.isalpha() and (part.encode() in self.pieces or not self.compresses_badly(part))
+
+    def is_identifier(self, run: str) -> bool:
+        """True for a UUID, a number, or words and numbers joined by marks, as in file and dotted names."""
+        if UUID.fullmatch(run):
+            return True
+        return all(not part or part.isdigit() or self.is_word(part) for part in re.split(r"[+/_=.-]", run))
+
     def looks_random(self, run: str) -> bool:
-        if is_identifier(run) or is_digest(run) or run in self.known_digests:
+        if is_digest(run) or run in self.known_digests or self.is_identifier(run):
             return False
-        return len(run) <= self.max_chars_per_token * len(self.encoding.encode_ordinary(run))
+        return self.compresses_badly(run)
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         found = []
@@ -89,8 +96,8 @@ def find_secrets(docs: DataFrame, ranks_file: str, max_chars_per_token: float =
     ``hex``, hexadecimal runs of 32 or more. The fourth, ``random``, are runs of
     20 or more characters that a vocabulary made from ordinary text
     (``ranks_file``, in tiktoken form) splits into tokens of
-    ``max_chars_per_token`` characters or fewer. Identifiers, digests of common
-    sizes, ``known_digests`` and runs that touch a span found by form are not
+    ``max_chars_per_token`` characters or fewer. UUIDs, numbers, names made of
+    words that pass the same test, digests of common sizes, ``known_digests`` and runs that touch a span found by form are not
     judged that way.
 
     ``spans`` lists ``kind:start:end`` by start, end exclusive, in code points;

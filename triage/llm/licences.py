@@ -31,17 +31,31 @@ EQUIVALENT = {
     "this software is": "",
     "this project is": "",
     "v": "version",
+    "all rights reserved": "",
 }
 
+# A copyright statement: a mark with a year anywhere, or a mark that begins a line and is no prose.
+MARK = r"(?:copyright|\(c\)|©)"
+DATED = MARK + r"(?:\s|\(c\)|©)*+[<\[{(]?(?:\d{4}|\d\dyy\b|year\b|yyyy\b)"
+PROSE = (r"(?:notices?|holders?|owners?|licen[sc]es?|laws?|on|in|and|or|is|to|also|line|lines|permission|statements?"
+         r"|interest|disclaimers?|the software|the library)\b")
+UNDATED = (rf"^\W*+(?:copyright(?!s|ed|\W+{PROSE})|©|\(c\)(?!\W+(?:you must|under patent|the licen|representations)))")
+# Where the terms begin that may follow a statement on its line.
+TERMS = (r"\b(?:permission (?:is|to)\b|redistribution and use|everyone is permitted|(?:licen[sc]ed|released|distributed"
+         r"|available|published) under|th(?:is|e) (?:program|library|software|work|project|file|package|code) is"
+         r"|(?:this )?\w+ comes with\b)")
+ADDRESS_LINE = r"(?:\n(?:[^\n]*\b[A-Z]{2}\s+\d{5}\b|\W*https?:)[^\n]*)?"
+STATEMENT = rf"(?im)(?:{DATED}|{UNDATED})(?:[^\n]*?(?={TERMS})|[^\n]*{ADDRESS_LINE})"
+
 
 def canonical_text(text: Column) -> Column:
     """A text reduced to what tells licences apart.
 
-    Lines that begin with a copyright mark go, as they name the holder and the
-    year. Letters are lower-cased, everything but letters and digits becomes
+    Copyright statements go, as they name the holder and the year; terms that
+    follow on the same line stay. Letters are lower-cased, everything but letters and digits becomes
     one space, and equivalent spellings become one.
     """
-    words = F.regexp_replace(text, r"(?im)^\W*(copyright|\(c\)|©)[^\n]*$", "")
+    words = F.regexp_replace(text, STATEMENT, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(words), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, plain in EQUIVALENT.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {plain} " if plain else " "))
@@ -52,9 +66,17 @@ def text_digest(text: Column) -> Column:
     return F.sha2(canonical_text(text), 256)
 
 
+def _forms(text: str) -> set[str]:
+    """A licence text with and without its title and what follows its terms, as both are often left out."""
+    terms = text.partition("END OF TERMS AND CONDITIONS")
+    forms = {text, terms[0], terms[0] + terms[1]}
+    return forms | {form.strip().partition("\n\n")[2] for form in forms}
+
+
 def known_licences(spark: SparkSession, folder: Path = KNOWN_TEXTS) -> DataFrame:
-    """``license_id, text``: the texts in ``folder``, one per file, and the notices in ``notices.tsv``."""
-    rows = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(folder.glob("*.txt"))]
+    """``license_id, text``: the texts in ``folder``, one per file, in all forms, and the notices in ``notices.tsv``."""
+    rows = [(path.stem, form) for path in sorted(folder.glob("*.txt"))
+            for form in sorted(_forms(path.read_text(encoding="utf-8")))]
     notices = (folder / "notices.tsv").read_text(encoding="utf-8").splitlines()
     rows += [tuple(line.split("\t", 1)) for line in notices]
     return spark.createDataFrame(rows, "license_id string, text string")

@@ -1,13 +1,13 @@
 """Prepare ``documents`` for training: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the documents that the one before it kept. All stages but the
-last return the columns of ``documents``. Rows that repeat a key count as one
-document and share its fate.
+last return the columns of ``documents``. Rows are judged one by one, also those
+that repeat a key with another text; of rows that repeat key and text one stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from triage.llm.decontaminate import find_benchmark_text
 from triage.llm.jobs import MOST_DIFFERING_BITS, SHARDS, SHINGLE_WORDS
@@ -26,10 +26,15 @@ def _written(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def _row_id() -> Column:
+    """Tells rows apart by key and text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame, purpose: str) -> DataFrame:
-    """The documents whose key is not among ``rejected``. Texts stay in place if those are few."""
-    keys = _written(rejected.select(F.col("doc_id").alias("__rejected")).distinct(), purpose)
-    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("__rejected")), "left_anti")
+    """The documents whose ``_row_id`` is not in ``rejected``, a single column. Texts stay in place if those are few."""
+    ids = _written(rejected.toDF("__rejected").distinct(), purpose)
+    return docs.join(ids, _row_id() == F.col("__rejected"), "left_anti")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,14 +43,23 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest key of each near-duplicate group."""
-    groups = near_duplicates(docs, SHINGLE_WORDS, MOST_DIFFERING_BITS)
-    return _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))), "near-duplicates")
+    """Keep the document with the smallest key of each near-duplicate group, once."""
+    rows = docs.withColumn("__row", F.struct("doc_id", _row_id().alias("id")))
+    groups = near_duplicates(rows, SHINGLE_WORDS, MOST_DIFFERING_BITS, key="__row")
+    judged = _written(groups.select("__row.id", F.col("__row").eqNullSafe(F.col("component_id")).alias("first")),
+                      "near-duplicate-groups")
+    kept = _without(docs, judged.where(~F.col("first")).select("id"), "near-duplicates")
+    repeated = _written(judged.where("first").groupBy("id").count().where("count > 1").select("id"), "repeated-rows")
+    one_each = (kept.withColumn("__row", _row_id()).join(repeated, F.col("__row") == F.col("id"), "left_semi")
+                .dropDuplicates(["__row"]).drop("__row"))
+    return kept.join(repeated, _row_id() == F.col("id"), "left_anti").unionByName(one_each)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark question."""
-    return _without(docs, find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark")), "benchmark-leaks")
+    rows = docs.select(_row_id().alias("__row"), "text")
+    leaks = find_benchmark_text(rows, read_table(spark, sf_dir, "benchmark"), key="__row")
+    return _without(docs, leaks.select("__row"), "benchmark-leaks")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,6 +36,23 @@ SKIPPED_NAMES = frozenset((
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe"))
 WHOLE_PAGE = frozenset(("html", "body", "main"))
 MARKED_CONTENT = frozenset(("article", "main"))
+# Words that may precede those in a name, as in site-footer.
+WHERE = frozenset(("site", "global", "main", "top", "bottom"))
+COMMENTS = frozenset(("comment", "comments", "replies"))
+
+# Elements that a start tag ends if their end tag was left out, and those that keep them open from inside.
+_TABLE, _NOTHING = frozenset(("table",)), frozenset()
+_ITEM_SCOPE = BLOCKS - {"address", "div", "p"}
+_ENDS_TEXT = [(frozenset(("head",)), _NOTHING), (frozenset(("p",)), frozenset(("button", "caption", "object", "table", "td", "th")))]
+_CELL, _ROW = (frozenset(("td", "th")), _TABLE), (frozenset(("tr",)), _TABLE)
+ENDED_BY = dict.fromkeys((BLOCKS | {"aside", "menu"}) - {"html", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}, _ENDS_TEXT) | {
+    "body": _ENDS_TEXT[:1],
+    "li": [(frozenset(("li",)), _ITEM_SCOPE), *_ENDS_TEXT],
+    **dict.fromkeys(("dd", "dt"), [(frozenset(("dd", "dt")), _ITEM_SCOPE), *_ENDS_TEXT]),
+    **dict.fromkeys(("td", "th"), [_CELL]),
+    "tr": [_CELL, _ROW],
+    **dict.fromkeys(("tbody", "tfoot", "thead"), [_CELL, _ROW, (frozenset(("tbody", "tfoot", "thead")), _TABLE)]),
+}
 
 # Scores before any page was seen: running text counts for, link text against.
 DEFAULT_WORD, DEFAULT_LINK = 1.0, -1.0
@@ -60,23 +77,40 @@ class Block:
         return " ".join("".join(self.pieces).split())
 
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element of a page, with what decides whether its text is skipped."""
+
+    tag: str
+    parent: Element | None = None
+    marked: bool = False
+    aside: bool = False
+    comment: bool = False
+    holds_content: bool = False
+    skipped: bool = False
+
+
 def blocks_of(page: str) -> list[Block]:
     """The page's non-empty blocks in order, without menus, forms, adverts and the like.
 
-    End tags close whatever is open inside their element; those without a
-    start are ignored, as are missing end tags.
+    What holds the page's article is never skipped. End tags close whatever is
+    open inside their element; those without a start are ignored. Paragraphs,
+    list items and table cells also end where the next one starts.
     """
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, skipped, inside marked content
+    open_elements = [Element("")]
+    is_open = Counter()
+    elements: list[Element] = []
     found = [Block("body", False)]
-    at = links = 0
+    texts: list[tuple[int, int, Element, Block, bool]] = []
+    at = 0
+
+    def close(depth: int) -> None:
+        is_open.subtract(e.tag for e in open_elements[depth:])
+        del open_elements[depth:]
 
     def read(upto: int) -> None:
-        if upto > at and not (open_tags and open_tags[-1][1]):
-            piece = html.unescape(page[at:upto])
-            n = len(piece.split())
-            found[-1].pieces.append(piece)
-            found[-1].words += n
-            found[-1].link_words += n if links else 0
+        if upto > at:
+            texts.append((at, upto, open_elements[-1], found[-1], is_open["a"] > 0))
 
     for tag in MARKUP.finditer(page):
         read(tag.start())
@@ -84,31 +118,67 @@ def blocks_of(page: str) -> list[Block]:
         name = (tag[3] or "").lower()
         if not name:
             continue
-        skipped, marked = open_tags[-1][1:] if open_tags else (False, False)
         if name == "br":
-            found[-1].pieces.append(" ")
+            texts.append((at, at, open_elements[-1], found[-1], False))
         elif tag[2]:
-            depth = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name), None)
-            if depth is not None:
-                links -= sum(t == "a" for t, _, _ in open_tags[depth:])
-                del open_tags[depth:]
-        elif name not in EMPTY:
-            skipped = skipped or name in SKIPPED_TAGS or (name == "header" and not marked) or (
-                name not in WHOLE_PAGE and _is_named_aside(tag[4], marked))
-            open_tags.append((name, skipped, marked or name in MARKED_CONTENT))
-            links += name == "a"
+            if is_open[name] > 0:
+                close(next(k for k in range(len(open_elements) - 1, 0, -1) if open_elements[k].tag == name))
+        else:
+            for ended, scope in ENDED_BY.get(name, ()):
+                if any(is_open[t] > 0 for t in ended):
+                    last = next(k for k in range(len(open_elements) - 1, -1, -1)
+                                if k == 0 or open_elements[k].tag in ended or open_elements[k].tag in scope)
+                    if open_elements[last].tag in ended:
+                        close(last)
+            if name not in EMPTY:
+                elements.append(_element(name, tag[4], open_elements[-1]))
+                open_elements.append(elements[-1])
+                is_open[name] += 1
         if name in BLOCKS:
-            inside = next((t for t, _, _ in reversed(open_tags) if t in BLOCKS), "body")
-            found.append(Block(inside, bool(open_tags) and open_tags[-1][2]))
+            inside = next((e.tag for e in reversed(open_elements) if e.tag in BLOCKS), "body")
+            found.append(Block(inside, open_elements[-1].marked))
         else:
             found[-1].tags += 1
     read(len(page))
+    _skip_asides(elements)
+    for start, end, inside, block, linked in texts:
+        if not inside.skipped:
+            piece = html.unescape(page[start:end]) if end > start else " "
+            n = len(piece.split())
+            block.pieces.append(piece)
+            block.words += n
+            block.link_words += n if linked else 0
     return [b for b in found if b.words]
 
 
-def _is_named_aside(attributes: str, marked: bool) -> bool:
-    words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(SKIPPED_NAMES) or ("header" in words and not marked)
+def _element(tag: str, attributes: str, parent: Element) -> Element:
+    names = [[part for part in re.split(r"[_-]+", name) if part] for m in NAMES.finditer(attributes)
+             for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    aside = tag in SKIPPED_TAGS or (tag == "header" and not parent.marked) or (
+        tag not in WHOLE_PAGE and any(_is_aside_name(parts, parent.marked) for parts in names))
+    comment = parent.comment or (tag not in WHOLE_PAGE and any(not COMMENTS.isdisjoint(parts) for parts in names))
+    return Element(tag, parent, parent.marked or tag in MARKED_CONTENT, aside, comment)
+
+
+def _is_aside_name(parts: list[str], marked: bool) -> bool:
+    """True if the whole name says so: cookie-notice and site-footer do, has-sidebar and no-ads do not."""
+    if len(parts) > 1 and parts[0] in WHERE:
+        parts = parts[1:]
+    return bool(parts) and all(part in SKIPPED_NAMES or (part == "header" and not marked) for part in parts)
+
+
+def _skip_asides(elements: list[Element]) -> None:
+    """Mark what is skipped: asides and all in them, unless they hold an article or the main element.
+
+    Comments are often articles too. They count only on a page without another.
+    """
+    content = [e for e in elements if e.tag in MARKED_CONTENT]
+    for e in ([e for e in content if not e.comment and not (e.aside and e.parent.marked)] or content):
+        while e is not None and not e.holds_content:
+            e.holds_content = True
+            e = e.parent
+    for e in elements:
+        e.skipped = e.parent.skipped or (e.aside and not e.holds_content)
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -11,11 +12,14 @@ from triage.llm.licences import find_licences, known_licences
 from triage.llm.main_text import extract_main_text, learn_weights
 from triage.llm.mixing import mix_sources, words_taken
 from triage.llm.quality import with_quality
+from triage.llm.repeated_passages import without_repeats
 from triage.llm.secret_scan import find_secrets
 from triage.llm.shards import shard_listing
 from triage.llm.simhash import near_duplicates
+from triage.llm.tables import written
 from triage.llm.token_counts import count_tokens
 from triage.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_block_rules, path_of
+from triage.llm.vector_codes import compress_vectors
 from triage.plans.models import output_location
 from triage.sources.tables import read_table
 
@@ -23,6 +27,8 @@ SHARDS = 16
 TOKEN_LIMIT = 2048
 SHINGLE_WORDS = 4
 MOST_DIFFERING_BITS = 4
+REPEATED_WORDS = 35
+CODE_PARTS, CODE_ENTRIES, CODE_ROUNDS, CODE_SCALE = 16, 64, 2, 256
 SITE_RULES = (
     SiteRule("org", "/", ALLOW),
     SiteRule("example.org", "/es/", BLOCK),
@@ -102,3 +108,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licence texts and notices that documents hold."""
     return find_licences(read_table(spark, data_dir, "documents"), known_licences(spark))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all vectors to 16 bytes and report the error, also by label, and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"),
+                                        CODE_PARTS, CODE_ENTRIES, CODE_ROUNDS, CODE_SCALE)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = written(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return (codes.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                    F.lit(digest).alias("codebooks_sha256")))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 35 words or more that occur elsewhere and report a digest of what is kept."""
+    return (without_repeats(read_table(spark, data_dir, "documents"), REPEATED_WORDS)
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))

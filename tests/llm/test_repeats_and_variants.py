@@ -118,4 +118,4 @@ def test_kept_words_equal_counting_all_windows(spark, length):
 
 
 def test_lengths_double_up_to_the_full_one():
-    assert window_lengths(35) == [9, 18, 35] and window_lengths(5) == [5]
+    assert window_lengths(70) == [18, 35, 70] and window_lengths(5) == [5]

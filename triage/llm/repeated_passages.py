@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh3_128_digest
 
 from triage.llm.columns import text_or_empty
 
-# Shorter windows recur by chance too often to rule anything out.
-SHORTEST = 8
-PLACES_AT_ONCE = 500_000
-MIX = np.array([[0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F]], dtype=np.uint64)
+# Shorter windows recur by chance too often to rule much out.
+SHORTEST = 16
+WORDS_AT_ONCE = 1 << 20
+ODD = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(31)
 
 
@@ -28,88 +27,118 @@ def window_lengths(length: int) -> list[int]:
     return lengths[::-1]
 
 
-def word_ids(words: list[bytes]) -> np.ndarray:
-    """Two 64-bit hashes of each word."""
-    return np.frombuffer(b"".join(map(xxh3_128_digest, words)), dtype="<u8").reshape(-1, 2)
+def windows(hashes: np.ndarray, length: int, have: int = 1) -> np.ndarray:
+    """Hashes of all runs of ``length`` words from those of ``have`` words.
 
-
-def windows(ids: np.ndarray, length: int) -> np.ndarray:
-    """Two hashes of every run of ``length`` words, each made from those of its two halves, which may overlap."""
-    if length == 1:
-        return ids
+    Each is made from those of its two halves, which may overlap.
+    """
+    if length == have:
+        return hashes
     half = -(-length // 2)
-    halves = windows(ids, half)
-    joined = halves[:len(ids) - length + 1] * MIX + halves[length - half:]
+    halves = windows(hashes, half, have)
+    joined = halves[:len(halves) - length + half] * ODD
+    joined += halves[length - half:]
     joined ^= joined >> SHIFT
-    joined *= MIX
-    return joined ^ (joined >> SHIFT)
-
-
-def shorter_windows(hashes: np.ndarray, places: int) -> np.ndarray:
-    """For each full window, where the shorter window that stands for it begins.
-
-    Of the ``places`` shorter windows inside, that is the one with the smallest
-    hash. Equal windows have theirs in the same place, and neighbours mostly share one.
-    """
-    starts = np.arange(len(hashes) - places + 1)
-    return starts if places == 1 else starts + sliding_window_view(hashes[:, 0], places).argmin(axis=1)
-
-
-def repeated_starts(ids: np.ndarray, lengths: list[int], single: list[np.ndarray]) -> np.ndarray:
-    """Starts of the full windows left when those around the ``single`` shorter ones of each length are gone."""
-    left = np.arange(len(ids) - lengths[-1] + 1)
-    for length, gone in zip(lengths, single):
-        if not len(left):
-            break
-        inner = shorter_windows(windows(ids, length), lengths[-1] - length + 1)
-        left = left[~np.isin(inner[left], gone)]
-    return left
+    joined *= ODD
+    joined ^= joined >> SHIFT
+    return joined
 
 
-def _single_columns(lengths: list[int]) -> list[str]:
-    return [f"single_{length}" for length in lengths]
+def sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest or greatest of each ``width`` values in a row, from spans that double."""
+    size, places = 1, len(values) - width + 1
+    while 2 * size <= width:
+        values = choose(values[:-size], values[size:])
+        size *= 2
+    return choose(values[:places], values[width - size:])
 
 
-def _places(texts: DataFrame, lengths: list[int], known: int) -> DataFrame:
-    """Where the windows of the next length begin that are still candidates: ``doc, copy, position, hash, check``."""
-    length, last = lengths[known], known == len(lengths) - 1
+class Passage:
+    """Some documents' words in a row, and the full windows in them that may occur elsewhere.
 
-    def of_rows(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        found, size = [], 0
-        for doc, copy, content, *single in rows.itertuples(index=False):
-            words = content.split()
-            if len(words) < lengths[-1]:
-                continue
-            ids = word_ids(words)
-            left = repeated_starts(ids, lengths, [_positions(s) for s in single])
-            hashes = windows(ids, length)
-            at = np.unique(shorter_windows(hashes, lengths[-1] - length + 1)[left])
-            found.append((np.full(len(at), doc), np.full(len(at), copy), at, hashes[at]))
-            size += len(at)
-            if size > PLACES_AT_ONCE:
-                yield _place_table(found, last)
-                found, size = [], 0
-        if found:
-            yield _place_table(found, last)
+    A shorter window stands for all full ones in which its hash is the smallest.
+    Equal windows have equal ones there, so where that was found once, so was the full window.
+    """
 
+    def __init__(self, texts: list[list[bytes]], lengths: list[int]):
+        sizes = np.array([len(words) for words in texts])
+        self.lengths, self.ends = lengths, np.cumsum(sizes)
+        self.starts = self.ends - sizes
+        digests = b"".join(map(xxh3_128_digest, (word for words in texts for word in words)))
+        self.words = np.frombuffer(digests, dtype="<u8").reshape(-1, 2).T
+        self.hashes, self.have = np.ascontiguousarray(self.words[0]), 1
+        to_end = np.repeat(self.ends, sizes) - np.arange(sizes.sum())
+        self.candidates = to_end[:max(len(to_end) - lengths[-1] + 1, 0)] >= lengths[-1]
+
+    def _grown(self, length: int) -> tuple[np.ndarray, int]:
+        """Hashes of all windows of ``length``, and how many of them a full window holds."""
+        self.hashes, self.have = windows(self.hashes, length, self.have), length
+        return self.hashes, self.lengths[-1] - length + 1
+
+    def drop_single(self, length: int, single: list[np.ndarray | None]) -> None:
+        """Rule out the full windows for which a window of this length stands that was found once."""
+        hashes, places = self._grown(length)
+        others = hashes.copy()
+        for start, positions in zip(self.starts, single):
+            if positions is not None:
+                others[start + positions] = np.iinfo(np.uint64).max
+        self.candidates &= sliding(np.minimum, hashes, places) == sliding(np.minimum, others, places)
+
+    def places(self, length: int) -> np.ndarray:
+        """Where the windows of this length begin that stand for a candidate."""
+        hashes, places = self._grown(length)
+        least = np.where(self.candidates, sliding(np.minimum, hashes, places), 0)
+        around = np.zeros(places - 1, dtype=np.uint64)
+        covered = sliding(np.maximum, np.concatenate([around, self.candidates, around]), places) > 0
+        return np.flatnonzero(covered & (sliding(np.maximum, np.concatenate([around, least, around]), places) == hashes))
+
+    def checks(self, places: np.ndarray) -> np.ndarray:
+        """A second hash of the full windows at ``places``."""
+        return windows(np.ascontiguousarray(self.words[1]), self.lengths[-1])[places]
+
+    def kept(self) -> np.ndarray:
+        """Which words lie in no candidate."""
+        change = np.zeros(self.words.shape[1] + 1, dtype=np.int64)
+        first = np.flatnonzero(self.candidates)
+        change[first] += 1
+        change[first + self.lengths[-1]] -= 1
+        return np.cumsum(change[:-1]) == 0
+
+
+def _passages(batches: Iterator[pd.DataFrame], lengths: list[int],
+              known: int) -> Iterator[tuple[pd.DataFrame, list[list[bytes]], Passage | None]]:
+    """Some rows at a time with their words, judged by what is known of the shorter lengths.
+
+    The passage is None where no text is long enough to hold a full window.
+    """
+    for batch in batches:
+        texts = [content.split() for content in batch["content"]]
+        parts = np.cumsum([len(words) for words in texts]) // WORDS_AT_ONCE
+        for part in np.unique(parts):
+            here = np.flatnonzero(parts == part)
+            rows, words = batch.iloc[here], texts[here[0]:here[-1] + 1]
+            passage = None
+            if max(map(len, words)) >= lengths[-1]:
+                passage = Passage(words, lengths)
+                for length in lengths[:known]:
+                    passage.drop_single(length, list(rows[f"single_{length}"]))
+            yield rows, words, passage
+
+
+def _candidate_places(lengths: list[int], known: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Lists where the windows of the next length begin that stand for a candidate."""
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield from of_rows(rows)
-
-    return (texts.select("doc", "copy", "content", *_single_columns(lengths[:known]))
-            .mapInPandas(places, "doc bigint, copy int, position int, hash bigint, check bigint"))
-
-
-def _positions(single: np.ndarray | None) -> np.ndarray:
-    return np.empty(0, dtype=np.int32) if single is None else single
-
-
-def _place_table(found: list[tuple[np.ndarray, ...]], checked: bool) -> pd.DataFrame:
-    doc, copy, at, hashes = map(np.concatenate, zip(*found))
-    hashes = hashes.astype(np.int64)
-    # Shorter windows only rule out; two that agree by chance do no harm there.
-    return pd.DataFrame({"doc": doc, "copy": copy, "position": at, "hash": hashes[:, 0],
-                         "check": hashes[:, 1] if checked else 0})
+        for rows, _, passage in _passages(batches, lengths, known):
+            if passage is None:
+                continue
+            at = passage.places(lengths[known])
+            row = np.searchsorted(passage.ends, at, side="right")
+            # Shorter windows only rule out; two that agree by chance do no harm there.
+            check = passage.checks(at) if known == len(lengths) - 1 else np.zeros(len(at), dtype=np.uint64)
+            yield pd.DataFrame({"doc": rows["doc"].to_numpy()[row], "copy": rows["copy"].to_numpy()[row],
+                                "position": (at - passage.starts[row]).astype(np.int32),
+                                "hash": passage.hashes[at].astype(np.int64), "check": check.astype(np.int64)})
+    return places
 
 
 def without_repeats(docs: DataFrame, length: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -131,28 +160,27 @@ def without_repeats(docs: DataFrame, length: int, key: str = "doc_id", text: str
     rows = docs.select(F.col(key).cast("string").alias("key"), content.cast("binary").alias("content"),
                        F.coalesce(F.col(key).cast("long"), F.xxhash64(content)).alias("doc"),
                        F.hash(content).alias("copy"))
-    for known, column in enumerate(_single_columns(lengths)):
+    # Every step reads the same columns, so that the texts are shuffled once for all.
+    for known, length in enumerate(lengths):
+        places = rows.mapInPandas(_candidate_places(lengths, known),
+                                  "doc bigint, copy int, position int, hash bigint, check bigint")
         # Where a hash was found once, each minimum is that place's own value.
-        single = (_places(rows, lengths, known).groupBy("hash", "check")
+        single = (places.groupBy("hash", "check")
                   .agg(F.count("*").alias("places"), F.min("doc").alias("doc"), F.min("copy").alias("copy"),
                        F.min("position").alias("position"))
-                  .where("places = 1").groupBy("doc", "copy").agg(F.collect_list("position").alias(column)))
+                  .where("places = 1").groupBy("doc", "copy").agg(F.collect_list("position").alias(f"single_{length}")))
         rows = rows.join(single.hint("shuffle_hash"), ["doc", "copy"], "left")
 
     def removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            results = []
-            for of, content, *single in batch.itertuples(index=False):
-                kept = words = content.split()
-                if len(words) >= length:
-                    left = repeated_starts(word_ids(words), lengths, [_positions(s) for s in single])
-                    change = np.zeros(len(words) + 1, dtype=np.int64)
-                    change[left] += 1
-                    change[left + length] -= 1
-                    kept = list(compress(words, np.cumsum(change[:-1]) == 0))
-                results.append((of, len(words), len(words) - len(kept), b" ".join(kept)))
-            yield pd.DataFrame(results, columns=["key", "n_words", "n_removed", "kept"]).astype({"key": object})
-
-    return (rows.select("key", "content", *_single_columns(lengths))
-            .mapInPandas(removed, "key string, n_words bigint, n_removed bigint, kept binary")
+        for part, texts, passage in _passages(batches, lengths, len(lengths)):
+            kept = texts
+            if passage is not None:
+                stays = passage.kept()
+                kept = [list(compress(words, stays[start:end]))
+                        for words, start, end in zip(texts, passage.starts, passage.ends)]
+            sizes = np.array([[len(words), len(words) - len(rest)] for words, rest in zip(texts, kept)])
+            yield pd.DataFrame({"key": part["key"].to_numpy(dtype=object), "n_words": sizes[:, 0], "n_removed": sizes[:, 1],
+                                "kept": [b" ".join(words) for words in kept]})
+
+    return (rows.mapInPandas(removed, "key string, n_words bigint, n_removed bigint, kept binary")
             .select(F.col("key").cast("long").alias(key), "n_words", "n_removed", F.decode("kept", "UTF-8").alias("kept")))

@@ -14,7 +14,7 @@ from triage.llm.columns import text_or_empty
 
 # Shorter windows recur by chance too often to rule much out.
 SHORTEST = 16
-WORDS_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 21
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(31)
 
@@ -112,11 +112,8 @@ def _passages(batches: Iterator[pd.DataFrame], lengths: list[int],
     The passage is None where no text is long enough to hold a full window.
     """
     for batch in batches:
-        texts = [content.split() for content in batch["content"]]
-        parts = np.cumsum([len(words) for words in texts]) // WORDS_AT_ONCE
-        for part in np.unique(parts):
-            here = np.flatnonzero(parts == part)
-            rows, words = batch.iloc[here], texts[here[0]:here[-1] + 1]
+        for _, rows in batch.groupby(batch["content"].map(len).cumsum() // BYTES_AT_ONCE):
+            words = [content.split() for content in rows["content"]]
             passage = None
             if max(map(len, words)) >= lengths[-1]:
                 passage = Passage(words, lengths)

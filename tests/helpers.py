@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("units", "templates", "class_mix", "training_messages", "stream_messages", "inbound_json", "documents")
+TABLES = ("units", "templates", "class_mix", "training_messages", "stream_messages", "alert_log", "inbound_json", "documents")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_as_sql
-from triage.plans import labelled, landed, synthesis, text_stats, training
+from triage.plans import alert_history, labelled, landed, synthesis, text_stats, training
 
 CASES = [
     (labelled.count_loaded_rows, labelled.COUNT_LOADED_ROWS_SQL),
@@ -32,6 +32,7 @@ CASES = [
     (training.keyed_train_test_split, training.KEYED_TRAIN_TEST_SPLIT_SQL),
     (text_stats.tokenize_messages, text_stats.TOKENIZE_MESSAGES_SQL),
     (text_stats.token_count_by_priority, text_stats.TOKEN_COUNT_BY_PRIORITY_SQL),
+    (alert_history.alert_latency_by_hour, alert_history.ALERT_LATENCY_BY_HOUR_SQL),
     (synthesis.validate_class_mix, synthesis.VALIDATE_CLASS_MIX_SQL),
 ]
 

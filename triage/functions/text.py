@@ -59,3 +59,12 @@ def send_time_form(value: Column | str = "timestamp") -> Column:
             .when(_strict_time(v, _CANONICAL_SHAPE, CANONICAL_SEND_TIME).isNotNull(), F.lit("canonical"))
             .when(_strict_time(v, _SPACE_SHAPE, SPACE_SEND_TIME).isNotNull(), F.lit("space_form"))
             .otherwise(F.lit("unparseable")))
+
+
+def opening_words(text: Column | str = "message_text", words: int = 3) -> Column:
+    """The first words of a text in lower case, joined by a blank; a word is a run of letters.
+
+    Texts with the same opening differ in case, numbers, marks and spacing, or only later on.
+    """
+    found = F.regexp_extract_all(_col(text), F.lit(r"\p{L}+"), F.lit(0))
+    return F.lower(F.array_join(F.slice(found, 1, words), " "))

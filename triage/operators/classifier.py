@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -248,6 +249,20 @@ def score_with_probabilities(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.select(*keep, F.col(PREDICTION), F.col(PREDICTED), *extra)
 
 
+def cross_predicted(rows: DataFrame, fold: str, settings: ForestSettings = DEFAULT_SETTINGS,
+                    partitions: int | None = None) -> DataFrame:
+    """Score each fold of cleaned rows by a model fitted on all the others.
+
+    Where one fold holds all rows there is nothing to fit, and they stay without prediction.
+    """
+    folds = sorted(r[fold] for r in rows.select(fold).distinct().collect())
+    if len(folds) < 2:
+        return rows.withColumn(PREDICTION, F.lit(None).cast("double")).withColumn(PREDICTED, F.lit(None).cast("string"))
+    scored = [score(fit_classifier(rows.where(F.col(fold) != k), settings, partitions), rows.where(F.col(fold) == k))
+              for k in folds]
+    return reduce(DataFrame.unionByName, scored)
+
+
 # ---------------------------------------------------------------- persistence
 
 def save_model(model: PipelineModel, path: str) -> None:

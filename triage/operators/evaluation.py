@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from triage.schemas import PRIORITIES
 
@@ -74,3 +74,25 @@ def precision_recall(scored: DataFrame, labels: Sequence[str] = PRIORITIES) -> D
     f1 = F.try_divide(2 * precision * recall, precision + recall)
     return long.select("label", "support", "predicted", precision.alias("precision"),
                        recall.alias("recall"), f1.alias("f1"))
+
+
+def threshold_curve(scored: DataFrame, probability: str, thresholds: Sequence[int], level: str = "CRITICAL") -> DataFrame:
+    """What alerting at each probability of ``thresholds`` (ascending percentages) would find and get wrong.
+
+    One row per threshold: ``alerts``, those of them labelled ``level``, precision
+    and recall; a ratio over nothing is null. Rows are counted once by the
+    highest threshold they reach, and these few counts are added up from the top.
+    """
+    reached = sum((F.coalesce(F.col(probability) >= F.lit(pct / 100), F.lit(False)).cast("int") for pct in thresholds), F.lit(0))
+    counts = scored.groupBy(reached.alias("_reached")).agg(
+        F.count("*").alias("_rows"), F.count_if(F.col("label") == F.lit(level)).alias("_true"))
+    # From here on there is a handful of rows. Every row reaches place 0, which gives the total.
+    summed = counts.select("_rows", "_true", F.explode(F.sequence(F.lit(0), "_reached")).alias("_place")).groupBy("_place").agg(
+        F.sum("_rows").alias("alerts"), F.sum("_true").alias("true_critical"))
+    places = scored.sparkSession.createDataFrame(list(enumerate([0, *thresholds])), "_place int, threshold_pct int")
+    curve = places.join(summed, "_place", "left").select(
+        "_place", "threshold_pct", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("alerts", "true_critical")])
+    total = F.max("true_critical").over(Window.partitionBy())
+    return (curve.withColumn("precision", F.try_divide(F.col("true_critical").cast("double"), F.col("alerts").cast("double")))
+            .withColumn("recall", F.try_divide(F.col("true_critical").cast("double"), total.cast("double")))
+            .where("_place > 0").drop("_place"))

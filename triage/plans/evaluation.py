@@ -96,6 +96,16 @@ def priority_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("message_id", "p_critical", "p_high", "p_medium", "p_low")
 
 
+def critical_threshold_curve(spark: SparkSession, data_dir: str,
+                             thresholds: tuple[int, ...] = tuple(range(5, 100, 5))) -> DataFrame:
+    """Critical messages found and false alerts at each probability threshold, on held-out messages."""
+    model = models.priority_model(spark, data_dir)
+    scored = clf.score_with_probabilities(model, models.held_out_rows(spark, data_dir))
+    if "p_critical" not in scored.columns:  # no critical message to learn from
+        scored = scored.withColumn("p_critical", F.lit(0.0))
+    return ev.threshold_curve(scored, "p_critical", thresholds)
+
+
 def score_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch scoring of every landed row; rows without text get a null prediction."""
     use_utc(spark)
@@ -106,19 +116,23 @@ def score_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "message_id", "file_name", "timestamp", "unit_id", "message_text", "predicted_priority")
 
 
-def stream_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agreement of predictions with the priority carried in landed files, per priority.
+def carried_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``message_id, message_text, priority`` of landed messages that carry a known priority.
 
-    One vote per message (its earliest delivery); messages without text or
-    with a carried priority outside the four are left out.
+    One row per message, its earliest delivery; messages without text are left out.
     """
-    use_utc(spark)
-    model = models.priority_model(spark, data_dir)
     landed = read_table(spark, data_dir, "stream_messages").select(
         "message_id", "arrival_ts", "file_name", "message_text", "priority")
     votes = first_delivery(landed).withColumn("priority", canonical_label("priority"))
-    votes = votes.where(F.col("message_text").isNotNull() & is_known_label("priority"))
-    scored = clf.score(model, votes.select("message_id", "message_text", "priority"))
+    return (votes.where(F.col("message_text").isNotNull() & is_known_label("priority"))
+            .select("message_id", "message_text", "priority"))
+
+
+def stream_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of predictions with the priority carried in landed files, per priority."""
+    use_utc(spark)
+    model = models.priority_model(spark, data_dir)
+    scored = clf.score(model, carried_labels(spark, data_dir))
     agg = scored.groupBy("priority").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum((F.col("predicted_priority") == F.col("priority")).cast("long")).alias("agreed"))

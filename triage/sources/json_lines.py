@@ -30,15 +30,20 @@ def _parse_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
 
 
+# Put behind a line to see that parsing got that far.
+_END = "end of line"
+
+
 def is_one_object(line: Column) -> Column:
     """True when a line is one complete JSON object with nothing after it.
 
-    The JSON parsers stop after the first value. Between brackets, whatever
-    follows it must be valid too, and a second value shows as a second element.
+    The JSON parsers stop after the first value, so the line is parsed as the
+    first of two list elements. Elements are read as text, which allows for repeated keys.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    return F.coalesce(F.schema_of_variant(listed).startswith("ARRAY<OBJECT")
-                      & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit(f',"{_END}"]')), "array<string>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(line.rlike(r"^\s*\{") & (F.size(listed) == 2) & (F.element_at(listed, -1) == F.lit(_END)),
+                      F.lit(False))
 
 
 def parse_json_lines(df: DataFrame, line_col: str = "line", schema: T.StructType = WIRE_MESSAGE,

@@ -140,9 +140,9 @@ def scored_messages(model: PipelineModel, stream: DataFrame, level: str = "CRITI
                   .withColumn("outcome", outcome))
 
 
-def scored_lines(model: PipelineModel, lines: DataFrame, level: str = "CRITICAL") -> DataFrame:
-    """Parse, score and mark raw JSON lines (see ``triage.operators.intake``)."""
-    return intake.routed_lines(model, lines, level)
+def scored_lines(model: PipelineModel, lines: DataFrame, level: str = "CRITICAL", recover: bool = False) -> DataFrame:
+    """Parse, score and mark raw JSON lines, cut-off ones too if ``recover`` (see ``triage.operators.intake``)."""
+    return (intake.routed_with_recovery if recover else intake.routed_lines)(model, lines, level)
 
 
 def route_batch(batch: DataFrame, keep_scored: bool = False) -> DataFrame:
@@ -255,9 +255,12 @@ def start_line_alert_stream(spark: SparkSession, model: PipelineModel, intake_di
                             max_files: int | None = None, on_error: str = "raise", level: str = "CRITICAL",
                             keep_scored: bool = False, available_now: bool = True,
                             after_batch: Callable[[int], None] | None = None,
-                            processing_time: str | None = None) -> StreamingQuery:
-    """The tolerant alert job over raw JSON lines: parse, score, alert and quarantine."""
-    scored = scored_lines(model, read_line_stream(spark, intake_dir, max_files), level)
+                            processing_time: str | None = None, recover: bool = False) -> StreamingQuery:
+    """The tolerant alert job over raw JSON lines: parse, score, alert and quarantine.
+
+    With ``recover``, cut-off lines are also scored, by the text that arrived whole.
+    """
+    scored = scored_lines(model, read_line_stream(spark, intake_dir, max_files), level, recover)
     writer = AlertBatchWriter(outputs, on_error, keep_scored, after_batch=after_batch)
     return _start(scored, outputs, writer, available_now, processing_time)
 
@@ -301,6 +304,13 @@ def read_rejects(spark: SparkSession, outputs: AlertOutputs) -> DataFrame:
         "batch_id", "message_id", "file_name", "timestamp", "unit_id", "reason", "line")
 
 
+def read_quarantine(spark: SparkSession, outputs: AlertOutputs) -> DataFrame:
+    """Rejected lines as they landed, with the text recovered from cut-off ones and its prediction."""
+    return read_outcome(spark, outputs, OUTCOME_REJECT).select(
+        "file_name", "reason", "line", F.when(F.col("reason") == F.lit(REASON_UNPARSEABLE), F.col("message_text"))
+        .alias("recovered_text"), "predicted_priority")
+
+
 def read_intake(spark: SparkSession, outputs: AlertOutputs) -> DataFrame:
     """Consumed files per batch: file_name, rows, batch_id."""
     try:

@@ -77,9 +77,7 @@ def test_one_file_per_batch_in_arrival_order(spark, model, scratch):
         assert r["batch_id"] == by_file[r["file_name"]]
     live.run_alert_stream(spark, model, intake, outputs, max_files=1)
     assert live.read_intake(spark, outputs).count() == len(FILES)
-    unscored = live.AlertOutputs(os.path.join(scratch, "unscored"))
-    live.run_intake_log(spark, intake, unscored, max_files=1)
-    assert sorted((r["batch_id"], r["file_name"], r["rows"]) for r in live.read_intake(spark, unscored).collect()) == intake_log
+    assert sum(r["alerts"] for r in live.read_intake(spark, outputs).collect()) == live.read_alerts(spark, outputs).count() > 0
 
 
 def test_restart_after_crash_is_exactly_once(spark, model, scratch):
@@ -126,6 +124,30 @@ def test_skip_mode_logs_and_continues(spark, model, scratch):
     assert _alerts(spark, strict) == _expected_alerts(spark, model, intake)
 
 
+def test_skip_mode_covers_preparation_and_forgets_errors_of_replayed_batches(spark, model, scratch):
+    intake = _land(os.path.join(scratch, "landing"))
+    outputs = live.AlertOutputs(os.path.join(scratch, "out"))
+    attempts = []
+
+    def fail_first(batch, batch_id):
+        attempts.append(batch_id)
+        if attempts == [0]:
+            # A made-up error that is gone when the batch runs again.
+            raise ValueError("no connection")
+        return batch
+
+    def stop_once(batch_id):
+        if attempts == [0]:
+            raise RuntimeError("simulated crash")
+
+    with pytest.raises(Exception):
+        live.run_alert_stream(spark, model, intake, outputs, on_error="skip", prepare_batch=fail_first, after_batch=stop_once)
+    assert [r["error"] for r in live.read_errors(spark, outputs).collect()] == ["no connection"]
+    live.run_alert_stream(spark, model, intake, outputs, on_error="skip", prepare_batch=fail_first)
+    assert attempts == [0, 0] and live.read_errors(spark, outputs).count() == 0
+    assert _alerts(spark, outputs) == _expected_alerts(spark, model, intake)
+
+
 def test_line_stream_routes_alerts_and_rejects(spark, model, scratch):
     folder = os.path.join(scratch, "inbound")
     os.makedirs(folder)

@@ -38,13 +38,13 @@ from pyspark.errors import AnalysisException
 from triage.operators import classifier as clf
 from triage.operators import intake
 from triage.schemas import LIVE_FIELDS_WITH_ID
+from triage.session import path_exists
 
 log = logging.getLogger(__name__)
 
 OUTCOME_ALERT = "alert"
 OUTCOME_REJECT = "reject"
 OUTCOME_SCORED = "scored"
-OUTCOME_LANDED = "landed"
 REASON_MISSING_TEXT = "missing_text"
 REASON_UNPARSEABLE = "unparseable"
 
@@ -86,6 +86,12 @@ class AlertOutputs:
         return f"{self.root.rstrip('/')}/checkpoint"
 
 
+# Message files hold a few hundred bytes each. Counting every one as the usual
+# 4 MB would spread a batch of many files over far more tasks than it fills.
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+MESSAGE_FILE_COST = str(64 * 1024)
+
+
 def landed_file_name() -> Column:
     """Name of the landed file as '<intake folder>/<file>' (the last two path parts).
 
@@ -192,23 +198,24 @@ class AlertBatchWriter:
         self.after_batch = after_batch
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        batch = batch_df
-        if self.prepare_batch is not None:
-            batch = self.prepare_batch(batch, batch_id)
         # One folder per batch: a replay replaces all that an earlier attempt wrote.
-        folder = f"{self.outputs.routed}/batch_id={batch_id}"
+        folder, failure = f"{self.outputs.routed}/batch_id={batch_id}", f"{self.outputs.errors}/batch_id={batch_id}"
+        spark = batch_df.sparkSession
         try:
+            batch = self.prepare_batch(batch_df, batch_id) if self.prepare_batch is not None else batch_df
             route_batch(batch, self.keep_scored).write.mode("overwrite").parquet(folder)
+            if self.on_error == "skip" and path_exists(spark, failure):
+                # An earlier attempt failed and this replay did not.
+                spark.createDataFrame([], "error string").write.mode("overwrite").parquet(failure)
         except Exception as err:
             if self.on_error != "skip":
                 raise
             text = str(err).strip()
             message = text.splitlines()[0] if text else type(err).__name__
             log.warning("batch %s skipped: %s", batch_id, message)
-            spark = batch_df.sparkSession
             spark.createDataFrame([], WRITTEN_SCHEMA).write.mode("overwrite").parquet(folder)
             errors = spark.createDataFrame([(message,)], "error string")
-            errors.write.mode("overwrite").parquet(f"{self.outputs.errors}/batch_id={batch_id}")
+            errors.write.mode("overwrite").parquet(failure)
         if self.after_batch is not None:
             self.after_batch(batch_id)
 
@@ -220,7 +227,14 @@ def _start(scored: DataFrame, outputs: AlertOutputs, writer: AlertBatchWriter, a
         query = query.trigger(availableNow=True)
     elif processing_time:
         query = query.trigger(processingTime=processing_time)
-    return query.start()
+    # A query keeps the settings that its session has when it starts.
+    spark = scored.sparkSession
+    usual = spark.conf.get(_OPEN_COST)
+    spark.conf.set(_OPEN_COST, MESSAGE_FILE_COST)
+    try:
+        return query.start()
+    finally:
+        spark.conf.set(_OPEN_COST, usual)
 
 
 def start_alert_stream(spark: SparkSession, model: PipelineModel, intake_dir: str, outputs: AlertOutputs,
@@ -272,13 +286,6 @@ def run_alert_stream(spark: SparkSession, model: PipelineModel, intake_dir: str,
     query.awaitTermination()
 
 
-def run_intake_log(spark: SparkSession, intake_dir: str, outputs: AlertOutputs, max_files: int | None = None) -> None:
-    """Record which batch takes in which file, for every file present now, without scoring any row."""
-    rows = read_landed_stream(spark, intake_dir, max_files).select(
-        "message_id", "file_name", "arrival_ts", F.lit(OUTCOME_LANDED).alias("outcome"))
-    _start(rows, outputs, AlertBatchWriter(outputs), available_now=True, processing_time=None).awaitTermination()
-
-
 def read_outcome(spark: SparkSession, outputs: AlertOutputs, outcome: str) -> DataFrame:
     """Rows of one outcome across all batches (empty when none was written)."""
     try:
@@ -312,13 +319,14 @@ def read_quarantine(spark: SparkSession, outputs: AlertOutputs) -> DataFrame:
 
 
 def read_intake(spark: SparkSession, outputs: AlertOutputs) -> DataFrame:
-    """Consumed files per batch: file_name, rows, batch_id."""
+    """Consumed files per batch: file_name, rows, alerts, batch_id."""
     try:
         log_rows = spark.read.schema(ROUTED_SCHEMA).parquet(outputs.routed)
     except AnalysisException:
         log_rows = spark.createDataFrame([], ROUTED_SCHEMA)
-    return log_rows.groupBy("file_name", "batch_id").agg(F.count(F.lit(1)).alias("rows")).select(
-        "file_name", "rows", "batch_id")
+    return log_rows.groupBy("file_name", "batch_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("outcome") == F.lit(OUTCOME_ALERT)).alias("alerts")).select(
+        "file_name", "rows", "alerts", "batch_id")
 
 
 def read_errors(spark: SparkSession, outputs: AlertOutputs) -> DataFrame:

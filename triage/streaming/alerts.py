@@ -86,10 +86,12 @@ class AlertOutputs:
         return f"{self.root.rstrip('/')}/checkpoint"
 
 
-# Message files hold a few hundred bytes each. Counting every one as the usual
-# 4 MB would spread a batch of many files over far more tasks than it fills.
-_OPEN_COST = "spark.sql.files.openCostInBytes"
-MESSAGE_FILE_COST = str(64 * 1024)
+# Message files hold a few hundred bytes each. As usual, every one would count as
+# 4 MB, and a batch of many would be looked up and read by far more tasks than it fills.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": str(64 * 1024),
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
 
 
 def landed_file_name() -> Column:
@@ -229,12 +231,14 @@ def _start(scored: DataFrame, outputs: AlertOutputs, writer: AlertBatchWriter, a
         query = query.trigger(processingTime=processing_time)
     # A query keeps the settings that its session has when it starts.
     spark = scored.sparkSession
-    usual = spark.conf.get(_OPEN_COST)
-    spark.conf.set(_OPEN_COST, MESSAGE_FILE_COST)
+    usual = {name: spark.conf.get(name) for name in SMALL_FILE_SETTINGS}
     try:
+        for name, value in SMALL_FILE_SETTINGS.items():
+            spark.conf.set(name, value)
         return query.start()
     finally:
-        spark.conf.set(_OPEN_COST, usual)
+        for name, value in usual.items():
+            spark.conf.set(name, value)
 
 
 def start_alert_stream(spark: SparkSession, model: PipelineModel, intake_dir: str, outputs: AlertOutputs,

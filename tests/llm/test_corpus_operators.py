@@ -10,7 +10,7 @@ from triage.llm import simhash
 from triage.llm.components import connected_components
 from triage.llm.decontaminate import find_benchmark_text
 from triage.llm.mixing import copies_to_keep, mix_sources, permuted, words_taken
-from triage.llm.shards import shard_listing
+from triage.llm.shards import Node, shard_listing, shard_of, shard_tree
 from triage.llm.url_filter import SiteRule, judge_urls, mine_block_rules
 
 
@@ -56,6 +56,18 @@ def test_shards_are_even_numbered_and_grow_into_the_new_one(spark):
     assert 120 < sum(r["grown_shard"] == 16 for r in rows) < 360
 
 
+def test_every_further_shard_takes_rows_into_itself_alone(spark):
+    keys = spark.range(3000)
+    found = {n: [r["s"] for r in keys.select(shard_of(F.col("id"), shard_tree(n)).alias("s")).collect()] for n in range(1, 41)}
+    for n in range(1, 40):
+        assert all(after in (before, n) for before, after in zip(found[n], found[n + 1]))
+    sizes = Counter(found[40])
+    assert set(sizes) == set(range(40)) and all(40 < size < 115 for size in sizes.values())
+    heavier = Node("root", (Node("a", (Node("shard0", weight=3.0, shard=0), Node("shard1", shard=1))), Node("shard2", shard=2)))
+    moved = keys.select(shard_of(F.col("id"), heavier).alias("now"), shard_of(F.col("id"), shard_tree(3)).alias("before")).collect()
+    assert all(r["now"] in (r["before"], 0) for r in moved) and 1700 < sum(r["now"] == 0 for r in moved) < 1900
+
+
 def test_mix_meets_targets_without_a_third_repeat(spark):
     rng = random.Random(3)
     rows = [(i, " ".join("w" * rng.randint(0, 400)) or None, rng.choice(["a", "b", None, "c"])) for i in range(300)]

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, functions as F
 from triage.llm.columns import text_or_empty
 
 # Comments, elements whose content is not HTML, and single tags with quoted attributes.
+# What is never closed reaches to the end of the page, so that no part is searched again and again.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
-    r"""|<(script|style|template|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
-    r"""|<[!?/][^>]*>""", re.DOTALL | re.IGNORECASE)
+    r"""|<(script|style|template|textarea|iframe|svg)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"""
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)"""
+    r"""|<[!?/][^>]*(?:>|\Z)""", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 BLOCKS = frozenset((
@@ -63,10 +64,13 @@ TAG = -0.1
 
 @dataclass
 class Block:
-    """A stretch of text between block tags, with what the scores depend on."""
+    """A stretch of text between block tags, with what the scores depend on.
+
+    ``marked`` numbers the outermost article or main element around it; 0 is none.
+    """
 
     tag: str
-    marked: bool
+    marked: int
     pieces: list[str] = field(default_factory=list)
     words: int = 0
     link_words: int = 0
@@ -83,7 +87,7 @@ class Element:
 
     tag: str
     parent: Element | None = None
-    marked: bool = False
+    marked: int = 0
     aside: bool = False
     comment: bool = False
     holds_content: bool = False
@@ -100,7 +104,7 @@ def blocks_of(page: str) -> list[Block]:
     open_elements = [Element("")]
     is_open = Counter()
     elements: list[Element] = []
-    found = [Block("body", False)]
+    found = [Block("body", 0)]
     texts: list[tuple[int, int, Element, Block, bool]] = []
     at = 0
 
@@ -114,6 +118,10 @@ def blocks_of(page: str) -> list[Block]:
 
     for tag in MARKUP.finditer(page):
         read(tag.start())
+        if not tag[0].startswith("<!--") and (">" not in tag[0] or (tag[3] and not tag[0].endswith(">"))):
+            # A tag that never ends is text, with all that follows it.
+            at = tag.start()
+            break
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
@@ -131,7 +139,7 @@ def blocks_of(page: str) -> list[Block]:
                     if open_elements[last].tag in ended:
                         close(last)
             if name not in EMPTY:
-                elements.append(_element(name, tag[4], open_elements[-1]))
+                elements.append(_element(name, tag[4], open_elements[-1], len(elements) + 1))
                 open_elements.append(elements[-1])
                 is_open[name] += 1
         if name in BLOCKS:
@@ -151,13 +159,13 @@ def blocks_of(page: str) -> list[Block]:
     return [b for b in found if b.words]
 
 
-def _element(tag: str, attributes: str, parent: Element) -> Element:
+def _element(tag: str, attributes: str, parent: Element, number: int) -> Element:
     names = [[part for part in re.split(r"[_-]+", name) if part] for m in NAMES.finditer(attributes)
              for name in (m[1] or m[2] or m[3] or "").lower().split()]
     aside = tag in SKIPPED_TAGS or (tag == "header" and not parent.marked) or (
         tag not in WHOLE_PAGE and any(_is_aside_name(parts, parent.marked) for parts in names))
     comment = parent.comment or (tag not in WHOLE_PAGE and any(not COMMENTS.isdisjoint(parts) for parts in names))
-    return Element(tag, parent, parent.marked or tag in MARKED_CONTENT, aside, comment)
+    return Element(tag, parent, parent.marked or (number if tag in MARKED_CONTENT else 0), aside, comment)
 
 
 def _is_aside_name(parts: list[str], marked: bool) -> bool:
@@ -186,7 +194,9 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 
     Words score by the kind of block they stand in, or as link text; tags
     inside a block score against it. One pass finds the best run: it starts
-    anew wherever the total so far has fallen below zero.
+    anew wherever the total so far has fallen below zero. If the run lies in an
+    article or main element, all of that element's blocks are kept, low-scoring
+    lists of links included. If no block scores, all blocks so marked are kept.
     """
     blocks = blocks_of(page)
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
@@ -197,7 +207,9 @@ def main_text(page: str, weights: dict[str, float]) -> str:
                   + block.link_words * weights.get("a", DEFAULT_LINK) + block.tags * TAG)
         if total > best:
             best, best_run = total, (start, i + 1)
-    return "\n\n".join(b.text for b in blocks[slice(*best_run)])
+    chosen = blocks[slice(*best_run)]
+    content = {b.marked for b in chosen or blocks if b.marked}
+    return "\n\n".join(b.text for b in ([b for b in blocks if b.marked in content] if content else chosen))
 
 
 def learn_weights(pages: DataFrame, sample: int = 2000, key: str = "page_id", page: str = "html") -> dict[str, float]:

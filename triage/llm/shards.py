@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -14,53 +14,40 @@ RACKS_PER_REGION = 2
 
 @dataclass(frozen=True)
 class Node:
-    """A region, rack or shard. Its weight is its own, or the sum of its children's."""
+    """A region or rack with what it holds, or a shard with its weight."""
 
     name: str
     children: tuple["Node", ...] = ()
-    own_weight: float = 1.0
-    shard: int | None = field(default=None)
+    weight: float = 1.0
+    shard: int | None = None
 
-    @property
-    def weight(self) -> float:
-        return sum(c.weight for c in self.children) if self.children else self.own_weight
 
-
-def shard_tree(shards: int, added: int = 0) -> Node:
-    """A tree of ``shards`` equal shards, grown by ``added`` more.
-
-    The first shards fill racks of four and regions of two racks. Each added
-    one opens a region of its own: no weight but the new region's changes, so
-    rows move into the new shard and nowhere else.
-    """
+def shard_tree(shards: int) -> Node:
+    """A tree of equal shards, four to a rack and two racks to a region; the last ones may have room."""
     leaves = [Node(f"shard{i}", shard=i) for i in range(shards)]
     racks = [Node(f"rack{i}", tuple(leaves[i:i + SHARDS_PER_RACK])) for i in range(0, shards, SHARDS_PER_RACK)]
-    regions = [Node(f"region{i}", tuple(racks[i:i + RACKS_PER_REGION])) for i in range(0, len(racks), RACKS_PER_REGION)]
-    new = [Node(f"region-of-{i}", (Node(f"rack-of-{i}", (Node(f"shard{i}", shard=i),)),))
-           for i in range(shards, shards + added)]
-    return Node("root", (*regions, *new))
+    return Node("root", tuple(Node(f"region{i}", tuple(racks[i:i + RACKS_PER_REGION]))
+                              for i in range(0, len(racks), RACKS_PER_REGION)))
+
+
+def _draw(key: Column, node: Node) -> Column:
+    """The node's draw for ``key``, and the shard that the key reaches below it."""
+    if node.children:
+        draws = [_draw(key, child) for child in node.children]
+        return F.least(*draws) if len(draws) > 1 else draws[0]
+    return F.struct((-F.log(unit_interval(key, F.lit(node.name))) / node.weight).alias("draw"), F.lit(node.shard).alias("shard"))
 
 
 def shard_of(key: Column, tree: Node) -> Column:
-    """The shard that ``key`` lands in: one weighted hash draw at each level of the tree.
+    """The shard that ``key`` reaches by going down to the child with the lowest draw at each level.
 
-    A child's draw depends on the key, the child's name and its weight only.
-    The lowest of ``-ln(u) / weight`` wins, which each child does in proportion
-    to its weight; raising one weight can only move keys to that child.
+    A shard draws ``-ln(u) / weight`` from a hash of the key and its name. The
+    lowest draw below a region or rack is its own, and is distributed as if it
+    were drawn with the sum of the weights below. So each child wins in proportion to its
+    weight, and a shard that is added or given more weight anywhere in the tree
+    takes keys into itself alone: only the subtrees that hold it change.
     """
-    if not tree.children:
-        return F.lit(tree.shard)
-    if len(tree.children) == 1:
-        return shard_of(key, tree.children[0])
-    draws = [F.struct((-F.log(unit_interval(key, F.lit(child.name))) / child.weight).alias("draw"), F.lit(i).alias("child"))
-             for i, child in enumerate(tree.children)]
-    winner = F.least(*draws)["child"]
-    if all(not child.children for child in tree.children):
-        return F.element_at(F.array(*[F.lit(c.shard) for c in tree.children]), winner + 1)
-    choice = F.when(winner == 0, shard_of(key, tree.children[0]))
-    for i, child in enumerate(tree.children[1:], start=1):
-        choice = choice.when(winner == i, shard_of(key, child))
-    return choice
+    return _draw(key, tree)["shard"]
 
 
 def shard_listing(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -75,6 +62,6 @@ def shard_listing(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     listed = docs.select(
         F.col(key), (F.octet_length(content) + 1).cast("long").alias("size"), F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"), shard_of(F.col(key), shard_tree(shards)).alias("shard"),
-        shard_of(F.col(key), shard_tree(shards, added=1)).alias("grown_shard"), F.lit(1).cast("long").alias("__one"))
+        shard_of(F.col(key), shard_tree(shards + 1)).alias("grown_shard"), F.lit(1).cast("long").alias("__one"))
     return (with_running_total(listed, "shard", [key, "size", "text_crc32"], "__one", "slot")
             .select(key, "size", "text_crc32", "law", "shard", "slot", "grown_shard"))

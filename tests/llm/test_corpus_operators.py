@@ -42,6 +42,16 @@ def test_site_rules_and_mined_rules(spark):
     assert mine_block_rules(labelled.limit(0), 0.1, 0.8).count() == 0
 
 
+def test_pages_are_judged_by_their_url_alone(spark):
+    mined = mine_block_rules(spark.createDataFrame(
+        [(f"http://a{i}.com/win", True) for i in range(9)] + [(f"http://a{i}.com/news", False) for i in range(9)],
+        "url string, bad boolean"), 0.1, 0.8)
+    urls = [(7, "http://x.net/win"), (7, "http://x.net/news"), (None, "http://x.net/win"), (None, None), (8, "http://x.net/win")]
+    found = judge_urls(spark.createDataFrame(urls, "page_id long, url string"), (), mined).collect()
+    assert Counter((r["page_id"], r["path"], r["verdict"]) for r in found) == Counter(
+        [(7, "/win", "block"), (7, "/news", "allow"), (None, "/win", "block"), (None, "", "allow"), (8, "/win", "block")])
+
+
 def test_shards_are_even_numbered_and_grow_into_the_new_one(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"), F.lit(1).alias("shard"))
     docs = docs.unionByName(spark.createDataFrame([(None, None, 1), (5, "é", 1)], "doc_id long, text string, shard int"))

@@ -39,7 +39,7 @@ MARK = r"(?:copyright|\(c\)|©)"
 DATED = MARK + r"(?:\s|\(c\)|©)*+[<\[{(]?(?:\d{4}|\d\dyy\b|year\b|yyyy\b)"
 PROSE = (r"(?:notices?|holders?|owners?|licen[sc]es?|laws?|on|in|and|or|is|to|also|line|lines|permission|statements?"
          r"|interest|disclaimers?|the software|the library)\b")
-UNDATED = (rf"^\W*+(?:copyright(?!s|ed|\W+{PROSE})|©|\(c\)(?!\W+(?:you must|under patent|the licen|representations)))")
+UNDATED = (rf"^[^\w\n]*+(?:copyright(?!s|ed|\W+{PROSE})|©|\(c\)(?!\W+(?:you must|under patent|the licen|representations)))")
 # Where the terms begin that may follow a statement on its line.
 TERMS = (r"\b(?:permission (?:is|to)\b|redistribution and use|everyone is permitted|(?:licen[sc]ed|released|distributed"
          r"|available|published) under|th(?:is|e) (?:program|library|software|work|project|file|package|code) is"

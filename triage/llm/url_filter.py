@@ -110,13 +110,13 @@ def judge_urls(pages: DataFrame, site_rules: tuple[SiteRule, ...], mined_rules:
 
     The longest fitting site rule decides. Where none fits, a page is blocked
     if a mined rule matches its URL and allowed otherwise. Null URLs and those
-    without ``://`` have an empty host and path and are allowed. Rows that
-    repeat a key are kept; they share a mined rule if any of them matches one.
+    without ``://`` have an empty host and path and are allowed. Rows are judged
+    by their URL alone, also where keys are repeated or null.
     """
-    judged = pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
+    judged = pages.select(F.col(key), F.col(url).alias("__url"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     judged = judged.withColumn("__site", site_rule_of(F.col("host"), F.col("path"), site_rules))
-    mined = matching_rules(pages, mined_rules, key, url).withColumnRenamed(key, "__page")
-    return (judged.join(mined, F.col(key) == F.col("__page"), "left")
+    urls = pages.select(F.col(url).alias("__of")).distinct()
+    return (judged.join(matching_rules(urls, mined_rules, "__of", "__of"), F.col("__url") == F.col("__of"), "left")
             .select(key, "host", "path", F.col("__site.rule").alias("rule"),
                     F.coalesce("__site.verdict", F.when(F.col("mined_rule").isNotNull(), F.lit(BLOCK))
                                .otherwise(F.lit(ALLOW))).alias("verdict"),

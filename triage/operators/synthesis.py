@@ -23,7 +23,7 @@ from triage.schemas import MESSAGE_TYPES, PRIORITIES
 from triage.sources.tables import collect_small
 
 # Text used when a priority has no first-language template at all.
-FALLBACK_TEXT = "Radio check. Over."
+FALLBACK_TEXT = "Nothing particular to report from this position."
 GRID_PLACEHOLDER = "{grid}"
 
 

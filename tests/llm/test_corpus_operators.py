@@ -113,6 +113,18 @@ def test_benchmark_text_with_other_names_and_numbers(spark):
     assert find_benchmark_text(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_names_that_open_sentences(spark):
+    item = ("Alice has 5 apples and 3 pears. Alice gives 2 apples to Bob. Alice then buys 3 more pears. "
+            "How many pears and apples does she have now?")
+    copy = item.replace("Alice", "Carol").replace("Bob", "Dan")
+    mixed = "Carol has 5 apples and 3 pears. Eve gives 2 apples to Dan. Grace then buys 3 more pears."
+    clean = "Carol has a garden with apples and pears. Dan gives them water. Then both of them sit down and rest for an hour."
+    docs = spark.createDataFrame(list(enumerate([item, copy, copy.replace("5", "7"), mixed, clean])), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r["doc_id"]: r["reworded"] for r in find_benchmark_text(docs, benchmark).collect()}
+    assert found == {0: False, 1: True, 2: True}
+
+
 def test_benchmark_text_replaced_in_part_or_without_pattern(spark):
     roles = "We put 2 red balls into each of the bags and then carry 2 bags up to the old house"
     names = "So then Alice saw Bob before Alice met Bob and our Alice told Bob that Alice owed Bob much"

@@ -37,8 +37,8 @@ _random = np.random.default_rng(11)
 BYTE_VALUE = _random.integers(1, 1 << 63, size=256, dtype=np.uint64)
 BYTE_VALUE[ord("A"):ord("Z") + 1] = BYTE_VALUE[ord("a"):ord("z") + 1]
 # What a word can be replaced as, and the placeholders of these.
-PLAIN, NUMBER, UNIT, NAME = range(4)
-PLACEHOLDERS = np.append(np.uint64(0), _random.integers(1, 1 << 63, size=3, dtype=np.uint64))
+PLAIN, NUMBER, UNIT, NAME, OPENING = range(5)
+PLACEHOLDERS = np.append(np.uint64(0), _random.integers(1, 1 << 63, size=3, dtype=np.uint64))[[PLAIN, NUMBER, UNIT, NAME, NAME]]
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,16 +58,17 @@ def word_hashes(content: np.ndarray, letters: np.ndarray, starts: np.ndarray) ->
 
 
 def text_tokens(content: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A text's words as hashes, where each begins and ends, and whether it may be a name.
+    """A text's words as hashes, where each begins and ends, and whether it is a name.
 
-    Names are capitalised words inside a sentence. Marks in and around words are
+    ``NAME`` marks capitalised words inside a sentence, and ``OPENING`` those that
+    open one, which may be names or not. Marks in and around words are
     dropped, and so are words of marks alone.
     """
     kind = KIND[content]
     letters = np.flatnonzero(kind >= DIGIT)
     if not len(letters):
         nothing = np.empty(0, dtype=np.int64)
-        return nothing.astype(np.uint64), nothing, nothing, nothing.astype(bool)
+        return nothing.astype(np.uint64), nothing, nothing, nothing
     word = np.cumsum(kind == SPACE)[letters]
     starts = np.flatnonzero(np.diff(word, prepend=-1))
     first = letters[starts]
@@ -75,9 +76,9 @@ def text_tokens(content: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     kind = kind[letters]
     ends = np.cumsum(SENTENCE_END[content])
     opens = np.append(True, ends[first[1:]] > ends[last[:-1]])
-    name = ((kind[starts] == CAPITAL) & ~opens & (np.diff(starts, append=len(letters)) > 1)
-            & (np.add.reduceat(kind != LETTER, starts, dtype=np.int64) == 1))
-    return word_hashes(content, letters, starts), first, last + 1, name
+    capitalised = ((kind[starts] == CAPITAL) & (np.diff(starts, append=len(letters)) > 1)
+                   & (np.add.reduceat(kind != LETTER, starts, dtype=np.int64) == 1))
+    return word_hashes(content, letters, starts), first, last + 1, np.where(capitalised, np.where(opens, OPENING, NAME), PLAIN)
 
 
 def _hashes_of(words: frozenset[str]) -> np.ndarray:
@@ -89,22 +90,24 @@ NUMBER_HASHES, UNIT_HASHES = _hashes_of(NUMBER_WORDS), _hashes_of(UNITS)
 
 def slot_kinds(content: np.ndarray, tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                name: np.ndarray) -> np.ndarray:
-    """Whether each word is a number, a unit after a number, a name, or plain."""
+    """Whether each word is a number, a unit after a number, a name, the opening of a sentence, or plain."""
     digits, others = (np.append(0, np.cumsum(found)) for found in (KIND[content] == DIGIT, KIND[content] > DIGIT))
     number = (((digits[ends] > digits[starts]) & (others[ends] == others[starts])) | np.isin(tokens, NUMBER_HASHES))
     unit = np.append(False, number[:-1])[:len(tokens)]
     unit[unit] = np.isin(tokens[unit], UNIT_HASHES)
-    return np.select([number, unit, name], [NUMBER, UNIT, NAME], PLAIN)
+    return np.select([number, unit], [NUMBER, UNIT], name)
 
 
 def spellings(tokens: np.ndarray, slots: np.ndarray) -> list[np.ndarray]:
-    """The words with placeholders for all that can be replaced, for numbers and units only, and for nothing.
+    """The words with placeholders for ever fewer of those that can be replaced, and at last for none.
 
-    Names are known by their capital. A copy in lower or upper case has none,
+    First go the openings of sentences, as a name may stand there or an ordinary word.
+    Then go the names, which are known by their capital: a copy in lower or upper case has none,
     and is found by the names themselves.
     """
-    return [np.where(slots == PLAIN, tokens, PLACEHOLDERS[slots]),
-            np.where((slots == PLAIN) | (slots == NAME), tokens, PLACEHOLDERS[slots]), tokens]
+    replaced = PLACEHOLDERS[slots]
+    return [np.where(np.isin(slots, kept), tokens, replaced)
+            for kept in ([PLAIN], [PLAIN, OPENING], [PLAIN, OPENING, NAME])] + [tokens]
 
 
 def window_hashes(tokens: np.ndarray) -> np.ndarray:

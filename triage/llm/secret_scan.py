@@ -20,16 +20,23 @@ ASSIGNMENT_WORDS = ("passw", "secret", "token", "api")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_RUN = re.compile(r"[0-9a-f]{32,}")
 # Unbroken runs long enough to be a key, judged by the tokens they take.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{20,}+")
+SHORTEST_KEY = 20
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{{{SHORTEST_KEY},}}+")
 UUID = re.compile(r"[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}", re.IGNORECASE)
 DIGEST_SIZES = (32, 40, 56, 64, 96, 128)
+# A digest with the name of its hash function, as in integrity attributes and lock files.
+NAMED_DIGEST = re.compile(r"sha(1|256|384|512)[-=]([A-Za-z0-9+/]+)={0,2}")
+DIGEST_LETTERS = {"1": 27, "256": 43, "384": 64, "512": 86}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SPAN_SCHEMA = "n_assign bigint, n_access bigint, n_hex bigint, n_random bigint, base_sha256 string, spans string"
 
 
 def is_digest(run: str) -> bool:
-    """True for a hexadecimal run as long as those of common hash functions."""
+    """True for a run as long as those of common hash functions: hexadecimal, or in base 64 after the function's name."""
+    named = NAMED_DIGEST.fullmatch(run)
+    if named:
+        return len(named[2]) == DIGEST_LETTERS[named[1]]
     return len(run) in DIGEST_SIZES and re.fullmatch(r"[0-9a-fA-F]+", run) is not None
 
 
@@ -52,16 +59,26 @@ class SecretFinder:
         """True for letters that are one token or compress as words do."""
         return part.isalpha() and (part.encode() in self.pieces or not self.compresses_badly(part))
 
+    def is_ordinary(self, part: str) -> bool:
+        """True for a word, a number, or up to three of them in a row, as in ``x86`` and ``i18n``."""
+        pieces = re.findall(r"[0-9]+|[A-Za-z]+", part)
+        return len(pieces) <= 3 and all(piece.isdigit() or self.is_word(piece) for piece in pieces)
+
     def is_identifier(self, run: str) -> bool:
-        """True for a UUID, a number, or words and numbers joined by marks, as in file and dotted names."""
+        """True for a UUID, or a run that is half or more ordinary parts between marks, as in paths and dotted names."""
         if UUID.fullmatch(run):
             return True
-        return all(not part or part.isdigit() or self.is_word(part) for part in re.split(r"[+/_=.-]", run))
+        odd = sum(len(part) for part in re.split(r"[+/_=.-]", run) if not self.is_ordinary(part))
+        return 2 * odd <= len(run)
 
     def looks_random(self, run: str) -> bool:
-        if is_digest(run) or run in self.known_digests or self.is_identifier(run):
+        if is_digest(run) or run in self.known_digests:
             return False
-        return self.compresses_badly(run)
+        if not self.is_identifier(run) and self.compresses_badly(run):
+            return True
+        # A key may stand within a path.
+        steps = run.split("/")
+        return len(steps) > 1 and any(len(step) >= SHORTEST_KEY and self.looks_random(step) for step in steps)
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         found = []
@@ -96,9 +113,9 @@ def find_secrets(docs: DataFrame, ranks_file: str, max_chars_per_token: float =
     ``hex``, hexadecimal runs of 32 or more. The fourth, ``random``, are runs of
     20 or more characters that a vocabulary made from ordinary text
     (``ranks_file``, in tiktoken form) splits into tokens of
-    ``max_chars_per_token`` characters or fewer. UUIDs, numbers, names made of
-    words that pass the same test, digests of common sizes, ``known_digests`` and runs that touch a span found by form are not
-    judged that way.
+    ``max_chars_per_token`` characters or fewer. UUIDs, numbers, paths and names made
+    mostly of words that pass the same test, digests of common sizes, ``known_digests`` and runs that touch a span found by form are not
+    judged that way. A path with a key among its steps is reported whole.
 
     ``spans`` lists ``kind:start:end`` by start, end exclusive, in code points;
     ``base_sha256`` is the digest of that listing without ``random``. Null texts

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from triage.llm.columns import text_or_empty
@@ -74,30 +75,68 @@ def _forms(text: str) -> set[str]:
 
 
 def known_licences(spark: SparkSession, folder: Path = KNOWN_TEXTS) -> DataFrame:
-    """``license_id, text``: the texts in ``folder``, one per file, in all forms, and the notices in ``notices.tsv``."""
+    """``license_id, text``: the texts in ``folder``, one per file, in all forms, and the notices in ``notices.tsv``.
+
+    Every licence is also known by its identifier, as source files name it.
+    """
     rows = [(path.stem, form) for path in sorted(folder.glob("*.txt"))
             for form in sorted(_forms(path.read_text(encoding="utf-8")))]
     notices = (folder / "notices.tsv").read_text(encoding="utf-8").splitlines()
     rows += [tuple(line.split("\t", 1)) for line in notices]
+    for name in sorted({name for name, _ in rows}):
+        rows += [(name, f"SPDX-License-Identifier: {name}{ending}")
+                 for ending in (("", "-only", "-or-later") if "GPL-" in name or "GFDL-" in name else ("",))]
     return spark.createDataFrame(rows, "license_id string, text string")
 
 
+def telling_words(forms: DataFrame) -> str:
+    """A pattern that every text with one of the canonical ``forms`` matches, and most other texts do not.
+
+    It lists one word of each form, preferably one that many forms share. Stop words
+    are left out, and so are words that an equivalent spelling may stand for. The forms are a
+    reference table, of which the driver gets only these words.
+    """
+    replaced = {word for plain in EQUIVALENT.values() for word in plain.split()}
+    common = F.array(*map(F.lit, sorted(replaced | set(StopWordsRemover.loadDefaultStopWords("english")))))
+    words = F.filter(F.array_except(F.split("__form", " "), common), lambda word: word.rlike("^[a-z]{2,}$"))
+    listed = forms.select("__form", F.explode_outer(words).alias("word"))
+    shared = listed.groupBy("word").agg(F.count("*").alias("forms"))
+    chosen = (listed.join(shared, "word", "left").groupBy("__form")
+              .agg(F.max_by("word", F.struct("forms", "word")).alias("word")).select(F.coalesce("word", F.lit("")).alias("word")))
+    found = sorted(row["word"] for row in chosen.distinct().collect())
+    if "" in found:  # a form of numbers and common words alone
+        return ""
+    # A copyright statement may follow a word directly and is taken out.
+    return rf"(?iu)(?<!\p{{L}})(?:{'|'.join(found)})(?!(?!copyright)\p{{L}})" if found else "(?!)"
+
+
 def find_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per licence text found: ``license_id``, where it stands, and its digest.
 
-    Compared are each whole document (``scope`` text, ``line`` null) and each
-    whole line of documents with several lines (``scope`` line, counted from
-    zero). Partial matches do not count. Null, empty and punctuation-only
+    Compared are each whole document (``scope`` text), each whole line of
+    documents with several lines (``scope`` line), and each whole paragraph of several lines
+    (``scope`` paragraph), such as a notice in a source file's comments. Lines without
+    letters or digits part paragraphs. ``line`` counts lines from zero and is null for the other scopes. Partial matches do not count. Null, empty and punctuation-only
     texts match nothing. A licence that ``known`` lists under two names is
     reported once per name.
     """
-    digests = (known.select("license_id", canonical_text(text_or_empty("text")).alias("__form"))
-               .where(F.col("__form") != "").select("license_id", F.sha2("__form", 256).alias("digest")).distinct())
-    content = text_or_empty(text)
+    forms = (known.select("license_id", canonical_text(text_or_empty("text")).alias("__form"))
+             .where(F.col("__form") != "").distinct())
+    digests = forms.select("license_id", F.sha2("__form", 256).alias("digest"))
+    telling = telling_words(forms.select("__form").distinct())
+
+    def units(scope: str, parts: Column) -> Column:
+        return F.transform(parts, lambda part, at: F.struct(
+            F.lit(scope).alias("scope"), F.when(F.lit(scope == "line"), at).alias("line"), part.alias("unit")))
+
+    content = F.col("__content")
     lines = F.split(content, "\n")
-    units = docs.select(F.col(key), F.posexplode(F.concat(F.array(content), F.when(F.size(lines) > 1, lines).otherwise(
-        F.array().cast("array<string>")))).alias("__at", "__unit"))
-    return (units.select(key, "__at", text_digest(F.col("__unit")).alias("digest"))
-            .join(digests, "digest")
-            .select(key, "license_id", F.when(F.col("__at") == 0, "text").otherwise("line").alias("scope"),
-                    F.when(F.col("__at") > 0, F.col("__at") - 1).alias("line"), "digest"))
+    paragraphs = F.split(F.regexp_replace(content, r"(?m)^[^\p{L}\p{N}\n]++$", ""), "\n{2,}")
+    several = F.filter(paragraphs, lambda part: F.btrim(part, F.lit("\n")).contains("\n") & (F.size(paragraphs) > 1))
+    none = F.array().cast("array<string>")
+    found = F.concat(units("text", F.array(content)), units("line", F.when(F.size(lines) > 1, lines).otherwise(none)),
+                     units("paragraph", several))
+    return (docs.select(F.col(key), text_or_empty(text).alias("__content")).where(content.rlike(telling))
+            .select(key, F.explode(found).alias("__at")).where(F.col("__at.unit").rlike(telling))
+            .select(key, "__at.scope", "__at.line", text_digest(F.col("__at.unit")).alias("digest"))
+            .join(digests, "digest").select(key, "license_id", "scope", "line", "digest"))

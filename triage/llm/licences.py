@@ -8,6 +8,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from triage.llm.columns import text_or_empty
+from triage.llm.tables import written
 
 KNOWN_TEXTS = Path(__file__).with_name("licence_texts")
 
@@ -90,7 +91,7 @@ def known_licences(spark: SparkSession, folder: Path = KNOWN_TEXTS) -> DataFrame
 
 
 def telling_words(forms: DataFrame) -> str:
-    """A pattern that every text with one of the canonical ``forms`` matches, and most other texts do not.
+    """A pattern that every lower-cased text with one of the canonical ``forms`` matches, and most others do not.
 
     It lists one word of each form, preferably one that many forms share. Stop words
     are left out, and so are words that an equivalent spelling may stand for. The forms are a
@@ -98,7 +99,7 @@ def telling_words(forms: DataFrame) -> str:
     """
     replaced = {word for plain in EQUIVALENT.values() for word in plain.split()}
     common = F.array(*map(F.lit, sorted(replaced | set(StopWordsRemover.loadDefaultStopWords("english")))))
-    words = F.filter(F.array_except(F.split("__form", " "), common), lambda word: word.rlike("^[a-z]{2,}$"))
+    words = F.filter(F.array_except(F.split("__form", " "), common), lambda word: word.rlike("^[a-z0-9]*[a-z][a-z0-9]+$"))
     listed = forms.select("__form", F.explode_outer(words).alias("word"))
     shared = listed.groupBy("word").agg(F.count("*").alias("forms"))
     chosen = (listed.join(shared, "word", "left").groupBy("__form")
@@ -107,7 +108,7 @@ def telling_words(forms: DataFrame) -> str:
     if "" in found:  # a form of numbers and common words alone
         return ""
     # A copyright statement may follow a word directly and is taken out.
-    return rf"(?iu)(?<!\p{{L}})(?:{'|'.join(found)})(?!(?!copyright)\p{{L}})" if found else "(?!)"
+    return rf"(?<!\p{{L}})(?:{'|'.join(found)})(?!(?!copyright)\p{{L}})" if found else "(?!)"
 
 
 def find_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -120,8 +121,8 @@ def find_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     texts match nothing. A licence that ``known`` lists under two names is
     reported once per name.
     """
-    forms = (known.select("license_id", canonical_text(text_or_empty("text")).alias("__form"))
-             .where(F.col("__form") != "").distinct())
+    forms = written(known.select("license_id", canonical_text(text_or_empty("text")).alias("__form"))
+                    .where(F.col("__form") != "").distinct(), "licence-forms")
     digests = forms.select("license_id", F.sha2("__form", 256).alias("digest"))
     telling = telling_words(forms.select("__form").distinct())
 
@@ -136,7 +137,7 @@ def find_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     none = F.array().cast("array<string>")
     found = F.concat(units("text", F.array(content)), units("line", F.when(F.size(lines) > 1, lines).otherwise(none)),
                      units("paragraph", several))
-    return (docs.select(F.col(key), text_or_empty(text).alias("__content")).where(content.rlike(telling))
-            .select(key, F.explode(found).alias("__at")).where(F.col("__at.unit").rlike(telling))
+    return (docs.select(F.col(key), text_or_empty(text).alias("__content")).where(F.lower(content).rlike(telling))
+            .select(key, F.explode(found).alias("__at")).where(F.lower("__at.unit").rlike(telling))
             .select(key, "__at.scope", "__at.line", text_digest(F.col("__at.unit")).alias("digest"))
             .join(digests, "digest").select(key, "license_id", "scope", "line", "digest"))

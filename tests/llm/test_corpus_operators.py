@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from triage.llm import simhash
@@ -152,6 +153,15 @@ def test_near_duplicates_equal_pairwise_comparison(spark):
     assert prints[100] == prints[101] == prints[102] == 0 and prints[103] == prints[104] != 0
 
 
+@pytest.mark.parametrize("radius,shared", [(0, 1), (4, 1), (4, 2), (7, 3)])
+def test_close_fingerprints_share_a_pile(radius, shared):
+    rng = random.Random(3)
+    masks = simhash._shared_bits(radius, shared)
+    for _ in range(2000):
+        differing = sum(1 << bit for bit in rng.sample(range(64), radius))
+        assert any(differing & mask == 0 for mask in masks)
+
+
 def test_links_survive_tiles_and_parts(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 8)
     monkeypatch.setattr(simhash, "PART_ROWS", 40)

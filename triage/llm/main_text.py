@@ -1,4 +1,4 @@
-"""Main text of HTML pages, as the best-scoring run of blocks."""
+"""Main text of HTML pages, as the part of the page around the best-scoring run of blocks."""
 
 from __future__ import annotations
 
@@ -37,6 +37,8 @@ SKIPPED_NAMES = frozenset((
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe"))
 WHOLE_PAGE = frozenset(("html", "body", "main"))
 MARKED_CONTENT = frozenset(("article", "main"))
+# Elements that hold a page's parts, as opposed to a paragraph, list or table of its text.
+SECTIONS = frozenset(("article", "body", "center", "details", "div", "html", "main", "section"))
 # Words that may precede those in a name, as in site-footer.
 WHERE = frozenset(("site", "global", "main", "top", "bottom"))
 COMMENTS = frozenset(("comment", "comments", "replies"))
@@ -67,10 +69,12 @@ class Block:
     """A stretch of text between block tags, with what the scores depend on.
 
     ``marked`` numbers the outermost article or main element around it; 0 is none.
+    ``section`` is the innermost element around it that holds a part of the page.
     """
 
     tag: str
     marked: int
+    section: Element
     pieces: list[str] = field(default_factory=list)
     words: int = 0
     link_words: int = 0
@@ -83,15 +87,24 @@ class Block:
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element of a page, with what decides whether its text is skipped."""
+    """An element of a page, with what decides whether its text is skipped.
+
+    Elements are numbered in page order, so those inside it have the numbers up to ``last``.
+    """
 
     tag: str
     parent: Element | None = None
+    number: int = 0
+    last: int = 0
     marked: int = 0
     aside: bool = False
     comment: bool = False
     holds_content: bool = False
     skipped: bool = False
+    section: Element | None = None
+
+    def __post_init__(self) -> None:
+        self.section = self if self.parent is None or self.tag in SECTIONS else self.parent.section
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -104,12 +117,14 @@ def blocks_of(page: str) -> list[Block]:
     open_elements = [Element("")]
     is_open = Counter()
     elements: list[Element] = []
-    found = [Block("body", 0)]
+    found = [Block("body", 0, open_elements[0])]
     texts: list[tuple[int, int, Element, Block, bool]] = []
     at = 0
 
     def close(depth: int) -> None:
         is_open.subtract(e.tag for e in open_elements[depth:])
+        for e in open_elements[depth:]:
+            e.last = len(elements)
         del open_elements[depth:]
 
     def read(upto: int) -> None:
@@ -144,10 +159,11 @@ def blocks_of(page: str) -> list[Block]:
                 is_open[name] += 1
         if name in BLOCKS:
             inside = next((e.tag for e in reversed(open_elements) if e.tag in BLOCKS), "body")
-            found.append(Block(inside, open_elements[-1].marked))
+            found.append(Block(inside, open_elements[-1].marked, open_elements[-1].section))
         else:
             found[-1].tags += 1
     read(len(page))
+    close(0)
     _skip_asides(elements)
     for start, end, inside, block, linked in texts:
         if not inside.skipped:
@@ -165,7 +181,7 @@ def _element(tag: str, attributes: str, parent: Element, number: int) -> Element
     aside = tag in SKIPPED_TAGS or (tag == "header" and not parent.marked) or (
         tag not in WHOLE_PAGE and any(_is_aside_name(parts, parent.marked) for parts in names))
     comment = parent.comment or (tag not in WHOLE_PAGE and any(not COMMENTS.isdisjoint(parts) for parts in names))
-    return Element(tag, parent, parent.marked or (number if tag in MARKED_CONTENT else 0), aside, comment)
+    return Element(tag, parent, number, number, parent.marked or (number if tag in MARKED_CONTENT else 0), aside, comment)
 
 
 def _is_aside_name(parts: list[str], marked: bool) -> bool:
@@ -189,6 +205,19 @@ def _skip_asides(elements: list[Element]) -> None:
         e.skipped = e.parent.skipped or (e.aside and not e.holds_content)
 
 
+def _whole_section(blocks: list[Block], start: int, end: int) -> list[Block]:
+    """The blocks of a run, with all others in the innermost section around it.
+
+    If that is the page itself, blocks in sections of their own stay out.
+    """
+    numbers = [b.section.number for b in blocks[start:end]]
+    around = next(b.section for b in blocks[start:end] if b.section.number == min(numbers))
+    while around.last < max(numbers):
+        around = around.parent
+    last = around.number if around.tag in ("", "html", "body") else around.last
+    return [b for i, b in enumerate(blocks) if start <= i < end or around.number <= b.section.number <= last]
+
+
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of the contiguous run with the highest total score, with an empty line between them.
 
@@ -196,7 +225,8 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     inside a block score against it. One pass finds the best run: it starts
     anew wherever the total so far has fallen below zero. If the run lies in an
     article or main element, all of that element's blocks are kept, low-scoring
-    lists of links included. If no block scores, all blocks so marked are kept.
+    lists of links included; else all blocks of the section around the run are.
+    If no block scores, all blocks so marked are kept.
     """
     blocks = blocks_of(page)
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
@@ -207,9 +237,12 @@ def main_text(page: str, weights: dict[str, float]) -> str:
                   + block.link_words * weights.get("a", DEFAULT_LINK) + block.tags * TAG)
         if total > best:
             best, best_run = total, (start, i + 1)
-    chosen = blocks[slice(*best_run)]
-    content = {b.marked for b in chosen or blocks if b.marked}
-    return "\n\n".join(b.text for b in ([b for b in blocks if b.marked in content] if content else chosen))
+    content = {b.marked for b in blocks[slice(*best_run)] or blocks if b.marked}
+    if content:
+        chosen = [b for b in blocks if b.marked in content]
+    else:
+        chosen = _whole_section(blocks, *best_run) if best > 0 else []
+    return "\n\n".join(b.text for b in chosen)
 
 
 def learn_weights(pages: DataFrame, sample: int = 2000, key: str = "page_id", page: str = "html") -> dict[str, float]:

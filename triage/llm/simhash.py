@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -16,8 +17,10 @@ from triage.session import shared_dir
 HASH_SEED = 42
 # Rows compared at once by one exclusive-or; a tile pair takes 8 MB.
 TILE = 1024
-# Fingerprints of one band value that a task compares; more are split into parts.
+# Fingerprints of one pile that a task compares; more are split into parts.
 PART_ROWS = 16_384
+# Fingerprints that one unit of work takes on average, from many small piles.
+UNIT_ROWS = 65_536
 SHINGLES_AT_ONCE = 100_000
 
 
@@ -90,26 +93,39 @@ def tile_links(a: np.ndarray, b: np.ndarray, radius: int) -> Iterator[tuple[np.n
             yield members[linked], tile_a[group][linked]
 
 
-def near_links(prints: DataFrame, radius: int, bands: int | None = None) -> DataFrame:
+def _shared_bits(radius: int, shared: int) -> list[int]:
+    """Bit masks of which two fingerprints within ``radius`` bits agree on at least one.
+
+    The 64 bits are cut into ``radius + shared`` bands. Differing bits spoil at
+    most ``radius`` of them, so some ``shared`` bands are equal; each mask holds one choice.
+    """
+    bands = radius + shared
+    if radius < 0 or shared < 1 or bands > 64:
+        raise ValueError("the radius and the shared bands must fit into 64 bits")
+    cuts = [64 * k // bands for k in range(bands + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
+    return [sum(chosen) - (1 << 64 if sum(chosen) >> 63 else 0) for chosen in combinations(masks, shared)]
+
+
+def near_links(prints: DataFrame, radius: int, shared: int = 2) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints that connect all within ``radius`` bits.
 
-    ``prints`` has one distinct bigint column. The 64 bits are cut into more
-    bands than bits may differ, so two close fingerprints share at least one
-    band; each band value is a pile of its own, compared exactly. A pile too
-    large for one task is dealt into parts, and each pair of parts is one unit of work.
+    ``prints`` has one distinct bigint column. Two close fingerprints agree on
+    ``shared`` bands of bits, so those with equal bands form a pile, which is
+    compared exactly. With two shared bands and a radius of 4 there are 15 piles
+    for each fingerprint, keyed by 20 bits or more, which stay small as rows
+    grow. A pile too large for one task is dealt into parts, and each pair of
+    parts is one unit of work.
     """
-    bands = bands or radius + 1
-    if bands <= radius:
-        raise ValueError("close fingerprints share a band only if there are more bands than bits may differ")
     column = prints.columns[0]
-    cuts = [64 * k // bands for k in range(bands + 1)]
-    piles = [(F.shiftrightunsigned(F.col(column), low).bitwiseAND(F.lit((1 << (high - low)) - 1)) * bands + k)
-             for k, (low, high) in enumerate(zip(cuts, cuts[1:]))]
+    # Piles that fall together by their hash only add comparisons.
+    piles = [F.xxhash64(F.lit(k), F.col(column).bitwiseAND(F.lit(mask).cast("bigint")))
+             for k, mask in enumerate(_shared_bits(radius, shared))]
+    units = -(-prints.count() * len(piles) // UNIT_ROWS) or 1
     banded = prints.select(F.col(column).alias("print"), F.explode(F.array(*piles)).alias("pile"))
-    # Only piles beyond one task's share are listed here.
-    large = (banded.groupBy("pile").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-             .where(F.col("parts") > 1))
-    dealt = (banded.join(large, "pile", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    sizes = (banded.groupBy("pile").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+             .select("pile", F.ceil(F.col("rows") / PART_ROWS).cast("int").alias("parts")))
+    dealt = (banded.join(sizes, "pile")
              .withColumn("part", F.pmod(F.xxhash64("print"), F.col("parts")).cast("int"))
              .select("print", "pile", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
              .select("print", "pile", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"),
@@ -129,7 +145,7 @@ def near_links(prints: DataFrame, radius: int, bands: int | None = None) -> Data
         return pd.DataFrame({"a": a.astype(np.int64), "b": b.astype(np.int64)}).drop_duplicates()
 
     # Small piles share a unit of work, which spares starting one for each.
-    return (dealt.groupBy(F.pmod("pile", F.lit(1009)).alias("bundle"), "low", "high")
+    return (dealt.groupBy(F.pmod("pile", F.lit(units)).alias("unit"), "low", "high")
             .applyInPandas(compare, "a bigint, b bigint"))
 
 

@@ -32,6 +32,8 @@ CASES = [
     (training.keyed_train_test_split, training.KEYED_TRAIN_TEST_SPLIT_SQL),
     (text_stats.tokenize_messages, text_stats.TOKENIZE_MESSAGES_SQL),
     (text_stats.token_count_by_priority, text_stats.TOKEN_COUNT_BY_PRIORITY_SQL),
+    (labelled.suspect_labels, labelled.SUSPECT_LABELS_SQL),
+    (alert_history.nearest_units_to_alerts, alert_history.NEAREST_UNITS_TO_ALERTS_SQL),
     (alert_history.alert_latency_by_hour, alert_history.ALERT_LATENCY_BY_HOUR_SQL),
     (synthesis.validate_class_mix, synthesis.VALIDATE_CLASS_MIX_SQL),
 ]

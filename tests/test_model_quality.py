@@ -128,3 +128,17 @@ def test_percentile_equals_a_sorted_list(spark, percent):
             groups[group].append(micros)
     found = exact_percentile(spark.createDataFrame(rows, "g string, m long"), "g", "m", percent, "p").collect()
     assert {r["g"]: r["p"] for r in found} == {g: sorted(v)[-(-percent * len(v) // 100) - 1] for g, v in groups.items()}
+
+
+def test_weighted_model_is_saved_beside_the_production_one(spark, small_dir, scratch):
+    test = models.scored_held_out(spark, small_dir).select("label", "predicted_priority").collect()
+    rows = {r["model"]: r for r in training.train_weighted_classifier(spark, small_dir, f"{scratch}/weighted").collect()}
+    hits = [r for r in test if r["label"] == r["predicted_priority"]]
+    critical = [r for r in test if r["label"] == "CRITICAL"]
+    fixed = rows["fixed"]
+    assert fixed["test_rows"] == rows["weighted"]["test_rows"] == len(test) and fixed["accuracy"] == len(hits) / len(test)
+    assert fixed["critical_rows"] == len(critical)
+    assert fixed["critical_recall"] == sum(r in hits for r in critical) / len(critical)
+    saved = models.scored_held_out(spark, small_dir, models.load_saved_model(spark, small_dir, f"{scratch}/weighted"))
+    found = saved.where("label = 'CRITICAL' AND predicted_priority = 'CRITICAL'").count()
+    assert rows["weighted"]["critical_recall"] == found / len(critical)

@@ -47,6 +47,17 @@ def accuracy_by_label(scored: DataFrame, labels: Sequence[str] = PRIORITIES,
                        F.try_divide(F.col("correct").cast("double"), F.col("rows").cast("double")).alias("accuracy"))
 
 
+def class_found(scored: DataFrame, label: str) -> DataFrame:
+    """One row: test_rows and accuracy, and rows, recall and precision of one label, named after it."""
+    name = label.lower()
+    is_label, predicted = F.col("label") == F.lit(label), F.col(PREDICTED) == F.lit(label)
+    sums = scored.agg(F.count("*").alias("test_rows"), F.sum(_hit()).alias("_correct"), F.count_if(is_label).alias(f"{name}_rows"),
+                      F.count_if(predicted).alias("_predicted"), F.count_if(is_label & predicted).alias("_found"))
+    return sums.select("test_rows", F.try_divide("_correct", "test_rows").alias("accuracy"), f"{name}_rows",
+                       F.try_divide("_found", f"{name}_rows").alias(f"{name}_recall"),
+                       F.try_divide("_found", "_predicted").alias(f"{name}_precision"))
+
+
 def confusion_counts(scored: DataFrame) -> DataFrame:
     """Held-out rows per (label, predicted_priority) pair that occurs."""
     return scored.groupBy("label", PREDICTED).agg(F.count(F.lit(1)).alias("rows"))

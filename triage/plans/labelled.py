@@ -11,6 +11,7 @@ from triage.operators.roster import normalize_sender
 from triage.operators.summary import (
     SECOND_LANGUAGE_FLAG, drop_helper_columns, flag_share, with_second_language_flag,
 )
+from triage.operators.wordings import disagreeing_labels
 from triage.plans import models
 from triage.schemas import LABELLED, PRIORITIES
 from triage.session import use_utc
@@ -125,6 +126,24 @@ def load_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
 
 _KNOWN = ", ".join(f"'{p}'" for p in PRIORITIES)
 
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages to look at before training: their label is missing or unlike most labels of the same wording."""
+    return disagreeing_labels(_one_per_message(_labelled(spark, data_dir).select("message_id", "message_text", "priority")))
+
+
+SUSPECT_LABELS_SQL = """
+WITH worded AS (
+  SELECT DISTINCT message_id, message_text,
+         CASE WHEN upper(trim(priority)) IN ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW') THEN upper(trim(priority)) END AS label,
+         trim(regexp_replace(regexp_replace(lower(message_text), '[0-9]+', '0', 'g'), '[ \\t\\n\\r]+', ' ', 'g')) AS wording
+  FROM training_messages
+), votes AS (SELECT wording, label, count(*) AS agreeing FROM worded WHERE label IS NOT NULL AND wording <> '' GROUP BY ALL),
+totals AS (SELECT wording, CAST(sum(agreeing) AS BIGINT) AS labelled FROM votes GROUP BY wording)
+SELECT message_id, message_text, w.label, v.label AS usual_label, labelled, agreeing
+FROM worded w JOIN votes v USING (wording) JOIN totals USING (wording)
+WHERE 2 * agreeing > labelled AND w.label IS DISTINCT FROM v.label
+"""
+
 COUNT_LOADED_ROWS_SQL = "SELECT count(*) AS n FROM training_messages"
 
 SECOND_LANGUAGE_SHARE_SQL = """

@@ -186,3 +186,10 @@ def test_class_weights_and_row_bound(spark):
     assert 850 < drawn.count() < 1150
     assert drawn.exceptAll(clf.bounded_sample(rows.repartition(7), 4000, 1000)).count() == 0
     assert clf.bounded_sample(rows, 4000, 4000) is rows
+
+
+def test_partitions_of_a_fit_stop_growing_with_the_rows():
+    # Every partition shuffles the statistics of all trees.
+    assert [clf.training_partitions(rows, 4096) for rows in (100, 40_000, 500_000, 2_000_000)] == [8, 20, 64, 64]
+    widest = clf.training_partitions(500_000, 65_536)
+    assert 500_000 * 65_536 * 4 / widest <= clf.MOST_BINNED_BYTES_PER_PARTITION

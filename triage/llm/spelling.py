@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,23 +20,28 @@ FORWARD, REVERSED = 0x1F0A6D2C4B5E9731, 0x0B8F3C5D7E912A64
 SLOTS_AT_ONCE = 500_000
 
 
-def word_counts(docs: DataFrame, least_letters: int, text: str = "text") -> DataFrame:
+def word_counts(docs: DataFrame, least_letters: int, text: str = "text", key: str = "doc_id",
+                edit: Callable[[str, str], str] | None = None) -> DataFrame:
     """``word, n``: how often each word of ``least_letters`` letters or more occurs in whole texts.
 
     Words are runs of Latin letters, with only A-Z lower-cased. Null texts have none.
+    ``edit(key, text)`` may change each lower-cased text before its words are counted; a
+    Python function over the texts beforehand would take a second worker for every task.
     """
     runs = re.compile(LETTERS + "{%d,}" % least_letters)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             totals: Counter[str] = Counter()
-            for content in rows["content"]:
+            for number, content in zip(rows["key"], rows["content"]):
                 # Lower-casing bytes leaves letters beyond ASCII alone.
-                totals.update(runs.findall(content.lower().decode("utf-8", "replace")))
+                lowered = content.lower().decode("utf-8", "replace")
+                totals.update(runs.findall(edit(number or "", lowered) if edit else lowered))
             yield pd.DataFrame({"word": pd.Series(list(totals), dtype=object),
                                 "n": np.fromiter(totals.values(), np.int64, len(totals))})
 
-    return (docs.select(text_or_empty(text).cast("binary").alias("content"))
+    named = F.col(key).cast("string") if edit else F.lit(None).cast("string")
+    return (docs.select(named.alias("key"), text_or_empty(text).cast("binary").alias("content"))
             .mapInPandas(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
 
 

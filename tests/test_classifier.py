@@ -122,8 +122,7 @@ def test_accuracy_summary_without_rows(spark):
 
 
 def test_document_language_quality(spark):
-    from conftest import data_root
-    row = training.classify_document_language(spark, os.path.join(data_root(), "sf0.01")).first()
+    row = training.classify_document_language(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).first()
     assert row["accuracy"] >= 0.80 and row["accuracy"] > row["majority_rate"]
     assert row["train_rows"] > 0 and row["test_rows"] > 0
 

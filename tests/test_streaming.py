@@ -178,6 +178,40 @@ def test_unreadable_lines_keep_their_text(spark, model, scratch):
     assert 71 in {r["message_id"] for r in live.read_scored(spark, outputs).collect()}
 
 
+def test_packed_files_give_the_same_alerts_and_rejects(spark, model, scratch):
+    plain, packed = os.path.join(scratch, "landing"), os.path.join(scratch, "packed")
+    _land(plain)
+    cut = '{"message_id": 70, "message_text": "cut of'  # made-up damage
+    with open(os.path.join(plain, "f05.json"), "w", encoding="utf-8") as f:
+        f.write(f"{cut}\n")
+    os.utime(os.path.join(plain, "f05.json"), (1_700_000_600, 1_700_000_600))
+    files = spark.read.text(plain).select(live.landed_file_name().alias("file_name"), "value",
+                                          F.col("_metadata.file_modification_time").alias("arrival_ts")).collect()
+    os.makedirs(packed)
+    for kind in ("messages", "lines"):
+        os.makedirs(os.path.join(packed, kind))
+        with open(os.path.join(packed, kind, "all.json"), "w", encoding="utf-8") as f:
+            for row in files:
+                at = {"file_name": row["file_name"], "arrival_ts": row["arrival_ts"].isoformat() + "Z"}
+                if kind == "lines":
+                    f.write(json.dumps(at | {"line": row["value"]}) + "\n")
+                else:
+                    f.write((row["value"] if row["value"] == cut else json.dumps(at | json.loads(row["value"]))) + "\n")
+
+    def run(start, intake, name, **options):
+        outputs = live.AlertOutputs(os.path.join(scratch, name))
+        start(spark, model, intake, outputs, **options).awaitTermination()
+        rows = [live.read_alerts(spark, outputs), live.read_rejects(spark, outputs)]
+        return [sorted(map(str, df.drop("batch_id").collect())) for df in rows]
+
+    alerts, rejects = run(live.start_alert_stream, plain, "a")
+    packed_alerts, packed_rejects = run(live.start_alert_stream, os.path.join(packed, "messages"), "b", packed=True)
+    assert alerts and packed_alerts == alerts
+    # A line that can't be read doesn't say where it landed.
+    assert packed_rejects == [r.replace("landing/f05.json", "messages/all.json") for r in rejects] and len(rejects) == 2
+    assert run(live.start_line_alert_stream, os.path.join(packed, "lines"), "d", packed=True) == run(live.start_line_alert_stream, plain, "c")
+
+
 def test_alert_precision_by_sender(spark):
     from triage.plans import live as live_jobs
     alerts = spark.createDataFrame([(1, "a-1"), (1, "a-1"), (2, " A-1 "), (3, "b-2"), (4, "b-2")], "message_id long, unit_id string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,6 +20,11 @@ FIRST_ALERT = T.StructType([
 ])
 
 
+# Messages share their state in so many groups: handing a group to Python costs far more than judging a message.
+GROUPS = 1024
+STATE = "message_ids array<bigint>, last_kept array<bigint>"
+
+
 def first_alerts(alerts: DataFrame, window_seconds: int = 3600) -> DataFrame:
     """Those alerts of a stream that come more than the window after the last one kept for their message.
 
@@ -32,26 +37,32 @@ def first_alerts(alerts: DataFrame, window_seconds: int = 3600) -> DataFrame:
     window = window_seconds * 1_000_000
 
     def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        last = dict(zip(*state.get)) if state.exists else {}
+        if not state.hasTimedOut:
+            # One row per message and arrival time is enough, so a message delivered very often takes little room.
+            rows = pd.concat([b.drop_duplicates(["message_id", "arrival_ts"]) for b in batches]).sort_values("arrival_ts", kind="stable")
+            # Messages without an id have a group of their own.
+            ids = rows["message_id"].fillna(0).astype("int64").tolist()
+            kept = []
+            for message, at in zip(ids, rows["arrival_ts"].dt.as_unit("us").astype("int64").tolist()):
+                kept.append(message not in last or at > last[message] + window)
+                if kept[-1]:
+                    last[message] = at
+            yield rows.loc[kept, FIRST_ALERT.fieldNames()]
+        passed = state.getCurrentWatermarkMs()
+        ends = {message: (at + window) // 1000 + 1 for message, at in last.items()}
+        last = {message: at for message, at in last.items() if ends[message] > passed}
+        if last:
+            state.update((list(last), list(last.values())))
+            state.setTimeoutTimestamp(min(ends[message] for message in last))
+        elif state.exists:
             state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        # One row per arrival time is enough, so a message delivered very often takes little room.
-        arrivals: dict[int, pd.DataFrame] = {}
-        for rows in batches:
-            for at, row in rows.drop_duplicates("arrival_ts").groupby("arrival_ts"):
-                arrivals.setdefault(at.value // (1000 if at.unit == "ns" else 1), row)
-        for at in sorted(arrivals):
-            if last is None or at > last + window:
-                last = at
-                yield arrivals[at]
-        state.update((last,))
-        state.setTimeoutTimestamp((last + window) // 1000 + 1)
 
     # Rows up to a window older than the newest are still taken in, so none of an ordered intake is late.
-    return (alerts.select(*FIRST_ALERT.fieldNames()).withWatermark("arrival_ts", f"{window_seconds} seconds")
-            .groupBy("message_id")
-            .applyInPandasWithState(keep_first, FIRST_ALERT, "last_kept bigint", "append", GroupStateTimeout.EventTimeTimeout))
+    group = F.when(F.col("message_id").isNotNull(), F.pmod(F.hash("message_id"), F.lit(GROUPS))).otherwise(F.lit(-1))
+    return (alerts.select(*FIRST_ALERT.fieldNames(), group.alias("group")).withWatermark("arrival_ts", f"{window_seconds} seconds")
+            .groupBy("group")
+            .applyInPandasWithState(keep_first, FIRST_ALERT, STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def start_first_alert_stream(alerts: DataFrame, root: str, window_seconds: int = 3600,

@@ -16,6 +16,17 @@ def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
+def for_each_unit(times: DataFrame, units: DataFrame) -> DataFrame:
+    """Every row of ``times`` with every ``unit_id`` of the roster.
+
+    The times alone are so small that few tasks would hold them, and each of these would
+    write the whole product. They are spread over as many as a shuffle has.
+    """
+    roster = F.array(*[F.lit(r["unit_id"]) for r in collect_small(units.select("unit_id").distinct(), "the unit roster")])
+    tasks = int(times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return times.repartition(tasks).select("*", F.explode(roster.cast("array<string>")).alias("unit_id"))
+
+
 def places_at(reports: DataFrame, times: DataFrame, units: DataFrame) -> DataFrame:
     """``at, places``: for each time, all units with their place as known then.
 
@@ -31,13 +42,14 @@ def places_at(reports: DataFrame, times: DataFrame, units: DataFrame) -> DataFra
     place = F.struct("sent", "gps_lat", "gps_lng")
     minute = F.date_trunc("minute", "at")
     known = (reports.groupBy("unit_id", F.col("arrival_ts").alias("at")).agg(F.max(place).alias("place"))
-             .select("unit_id", "at", "place", F.lit(False).alias("asked")))
-    roster = F.array(*[F.lit(r["unit_id"]) for r in collect_small(units.select("unit_id").distinct(), "the unit roster")])
-    asked = (times.select("at", F.explode(roster.cast("array<string>")).alias("unit_id"))
-             .select("unit_id", "at", F.lit(None).cast(known.schema["place"].dataType).alias("place"), F.lit(True).alias("asked")))
-    events = known.unionByName(asked).withColumn("minute", minute)
+             .select("unit_id", "at", minute.alias("minute"), "place", F.lit(False).alias("asked")))
+    no_place = F.lit(None).cast(known.schema["place"].dataType).alias("place")
+    asked = for_each_unit(times.select("at"), units).select("unit_id", "at", minute.alias("minute"), no_place, F.lit(True).alias("asked"))
+    events = known.unionByName(asked)
+    asked_minutes = for_each_unit(times.select(minute.alias("minute")).distinct(), units).select("unit_id", "minute", no_place)
     earlier = Window.partitionBy("unit_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    begun = (events.groupBy("unit_id", "minute").agg(F.max("place").alias("place"))
+    begun = (known.select("unit_id", "minute", "place").unionByName(asked_minutes)
+             .groupBy("unit_id", "minute").agg(F.max("place").alias("place"))
              .select("unit_id", "minute", F.max("place").over(earlier).alias("before")))
     until = Window.partitionBy("unit_id", "minute").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     latest = (events.withColumn("place", F.max("place").over(until)).where("asked")

@@ -192,3 +192,10 @@ def test_partitions_of_a_fit_stop_growing_with_the_rows():
     assert [clf.training_partitions(rows, 4096) for rows in (100, 40_000, 500_000, 2_000_000)] == [8, 20, 64, 64]
     widest = clf.training_partitions(500_000, 65_536)
     assert 500_000 * 65_536 * 4 / widest <= clf.MOST_BINNED_BYTES_PER_PARTITION
+
+
+def test_a_fit_uses_all_rows_of_a_large_table(spark):
+    rows = spark.range(2_000_500).select(F.col("id").alias("message_id"), F.lit("fire at the bridge").alias("message_text"),
+                                         F.when(F.col("id") % 2 == 0, "HIGH").otherwise("LOW").alias("label"))
+    model = clf.fit_classifier(rows, clf.ForestSettings(num_features=16, num_trees=1, max_depth=1))
+    assert [stage.numDocs for stage in model.stages if hasattr(stage, "numDocs")] == [2_000_500]

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from triage.operators import classifier as clf
@@ -199,3 +200,24 @@ def test_a_fit_uses_all_rows_of_a_large_table(spark):
                                          F.when(F.col("id") % 2 == 0, "HIGH").otherwise("LOW").alias("label"))
     model = clf.fit_classifier(rows, clf.ForestSettings(num_features=16, num_trees=1, max_depth=1))
     assert [stage.numDocs for stage in model.stages if hasattr(stage, "numDocs")] == [2_000_500]
+
+
+def test_a_fit_reads_each_text_once_and_gives_the_plain_pipeline_s_model(spark, monkeypatch):
+    # Made-up messages.
+    rows = spark.createDataFrame([(i, f"{('fire at', 'stores in', 'all quiet at')[i % 3]} sector {i % 7}", PRIORITIES[i % 3]) for i in range(300)],
+                                 "message_id long, message_text string, label string")
+    settings = clf.ForestSettings(num_features=64, num_trees=3, max_depth=3)
+    plain = Pipeline(stages=clf.text_stages(settings) + clf.learning_stages(settings)).fit(
+        rows.repartition(8, "message_id").sortWithinPartitions("message_id"))
+    read = []
+
+    class Watched(Pipeline):
+        def fit(self, dataset):
+            read.append((dataset.columns, dataset.storageLevel.useMemory))
+            return super().fit(dataset)
+
+    monkeypatch.setattr(clf, "Pipeline", Watched)
+    model = clf.fit_classifier(rows, settings)
+    assert read == [(["label", clf.COUNTS], True)]
+    forests = [[stage.toDebugString.split("\n", 1)[1] for stage in m.stages if hasattr(stage, "trees")] for m in (model, plain)]
+    assert forests[0] == forests[1]

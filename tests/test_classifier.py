@@ -221,3 +221,8 @@ def test_a_fit_reads_each_text_once_and_gives_the_plain_pipeline_s_model(spark,
     assert read == [(["label", clf.COUNTS], True)]
     forests = [[stage.toDebugString.split("\n", 1)[1] for stage in m.stages if hasattr(stage, "trees")] for m in (model, plain)]
     assert forests[0] == forests[1]
+
+
+def test_partitions_of_a_very_large_fit_hold_many_rows():
+    # 1 GB of binned rows is 65,536 rows of 4,096 features.
+    assert clf.training_partitions(65_536 * 400, 4096) == 400
